@@ -58,30 +58,42 @@ def date_hour(records: DataFrame) -> DataFrame:
                     of.create_hour(F.col("create_time")).alias("create_hour"))
 
 
-def order_table(records: DataFrame) -> DataFrame:
-    """The order table: one row per id from its valid record with the largest (seq, row_index).
+def order_rows(records: DataFrame) -> DataFrame:
+    """Loadable records as order-table rows, before keeping one per id.
 
-    Columns: the 18 fields (total_amount double, consignee_tel masked), create_date,
-    create_hour and amount, the exact decimal used for sums. max over a struct led by
-    (seq, row_index) aggregates partially before the shuffle on id, and replayed copies
-    cannot change it, so no separate dedup runs.
+    Columns: seq, row_index, the 18 fields (total_amount double, consignee_tel
+    masked), create_date, create_hour and amount, the exact decimal used for sums.
+    The clear phone number is never stored.
     """
     c = checked(records).where(F.col("reason").isNull())
-    rest = [n for n in ORDER_FIELDS if n != "id"] + ["create_date", "create_hour", "amount"]
-    latest = c.groupBy("id").agg(F.max(F.struct("seq", "row_index", *rest)).alias("o"))
     cols = []
     for n in ORDER_FIELDS:
-        if n == "id":
-            cols.append(F.col("id"))
-        elif n == "total_amount":
-            cols.append(F.col("o.amount").cast("double").alias("total_amount"))
+        if n == "total_amount":
+            cols.append(F.col("amount").cast("double").alias("total_amount"))
         elif n == "consignee_tel":
-            cols.append(of.mask_phone(F.col("o.consignee_tel")).alias("consignee_tel"))
+            cols.append(of.mask_phone(F.col("consignee_tel")).alias("consignee_tel"))
         else:
-            cols.append(F.col(f"o.{n}").alias(n))
-    return latest.select(*cols, F.col("o.create_date").alias("create_date"),
-                         F.col("o.create_hour").alias("create_hour"),
-                         F.col("o.amount").alias("amount"))
+            cols.append(F.col(n))
+    return c.select("seq", "row_index", *cols, "create_date", "create_hour", "amount")
+
+
+def latest_per_id(rows: DataFrame) -> DataFrame:
+    """One row per id, from the record with the largest (seq, row_index).
+
+    max over a struct led by (seq, row_index) aggregates partially before the
+    shuffle on id, and replayed copies cannot change it, so no separate dedup runs.
+    """
+    rest = [c for c in rows.columns if c not in ("id", "seq", "row_index")]
+    latest = rows.groupBy("id").agg(F.max(F.struct("seq", "row_index", *rest)).alias("o"))
+    return latest.select(*[F.col("id") if n == "id" else F.col(f"o.{n}").alias(n)
+                           for n in ORDER_FIELDS],
+                         *[F.col(f"o.{n}").alias(n) for n in ("create_date", "create_hour",
+                                                              "amount")])
+
+
+def order_table(records: DataFrame) -> DataFrame:
+    """The order table: 18 fields, create_date, create_hour and the exact amount."""
+    return latest_per_id(order_rows(records))
 
 
 def order_changes(entries: DataFrame) -> DataFrame:
