@@ -1,7 +1,10 @@
 """Log bodies: open JSON objects sent by the app.
 
-A body is parsed once into a VARIANT. Fields are then read by exact key as text:
-a JSON string as is, a JSON number as its text, a missing key or null as null.
+A value has a body when it parses as one JSON object (``json_object_keys`` is not
+null: one tokenizing pass, no tree built). Fields are read by exact top-level key
+as text with ``json_tuple``: a JSON string as is, a JSON number as its text, a
+missing key or null as null. Only stamping, which rewrites the object, parses it
+into a VARIANT.
 """
 
 from __future__ import annotations
@@ -24,6 +27,11 @@ def parse_body(value: Column) -> Column:
     return F.try_parse_json(value)
 
 
+def has_body(value: Column) -> Column:
+    """True when the text parses as one JSON object."""
+    return F.json_object_keys(value).isNotNull()
+
+
 def is_object(value: Column, parsed: Column) -> Column:
     """True when the text is valid JSON whose top level is an object."""
     return parsed.isNotNull() & value.rlike(r"^\s*\{")
@@ -35,18 +43,21 @@ def text_field(parsed: Column, key: str) -> Column:
     return F.try_variant_get(parsed, f"$['{escaped}']", "string")
 
 
-def topic_of(parsed: Column) -> Column:
+def topic_from_type(type_text: Column) -> Column:
     """startup when the key type holds exactly the string "startup", else event."""
-    is_startup = F.coalesce(text_field(parsed, "type") == F.lit(STARTUP_TOPIC), F.lit(False))
+    is_startup = F.coalesce(type_text == F.lit(STARTUP_TOPIC), F.lit(False))
     return F.when(is_startup, F.lit(STARTUP_TOPIC)).otherwise(F.lit(EVENT_TOPIC))
 
 
-def reject_reason(value: Column, parsed: Column) -> Column:
-    """Why a raw log cannot be used, or null when it can."""
+def reject_reason(value: Column, mid: Column) -> Column:
+    """Why a raw log cannot be used, or null when it can; mid is the body's mid text.
+
+    Uses the same body test as parsing, so rejects and parsed rows split every log.
+    """
     return (F.when(value.isNull(), F.lit(REASON_NULL))
-            .when(parsed.isNull(), F.lit(REASON_NOT_JSON))
-            .when(~value.rlike(r"^\s*\{"), F.lit(REASON_NOT_OBJECT))
-            .when(text_field(parsed, "mid").isNull(), F.lit(REASON_NO_MID)))
+            .when(has_body(value), F.when(mid.isNull(), F.lit(REASON_NO_MID)))
+            .when(parse_body(value).isNull(), F.lit(REASON_NOT_JSON))
+            .otherwise(F.lit(REASON_NOT_OBJECT)))
 
 
 def stamp_ts(parsed: Column, ts_ms: Column) -> Column:

@@ -24,39 +24,30 @@ def one_per_seq(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["seq"])
 
 
-def with_body(raw: DataFrame) -> DataFrame:
-    """Adds body (VARIANT, null when unusable as an object), topic and ts (epoch ms)."""
-    parsed = jb.parse_body(F.col("value"))
-    return (raw
-            .withColumn("_parsed", parsed)
-            .withColumn("body", F.when(jb.is_object(F.col("value"), F.col("_parsed")),
-                                       F.col("_parsed")))
-            .drop("_parsed")
-            .withColumn("ts", epoch_ms(F.col("received_at"))))
+def bodies(raw: DataFrame, names: list[str] | None = None) -> DataFrame:
+    """Logs whose value is one JSON object: seq, received_at, ts, topic and the named keys.
 
-
-def bodies(raw: DataFrame) -> DataFrame:
-    """Logs whose value is one JSON object, with topic and ts."""
-    return (with_body(raw)
-            .where(F.col("body").isNotNull())
-            .withColumn("topic", jb.topic_of(F.col("body"))))
-
-
-def fields(df: DataFrame, names: list[str]) -> DataFrame:
-    """Read the named top-level keys of body as text columns."""
-    return df.select("*", *[jb.text_field(F.col("body"), n).alias(n) for n in names])
+    Keys are read by a ``json_tuple`` generator. Filters on its output cannot be
+    pushed below it, so each body is tokenized once per read, after the scan is
+    spread, never re-parsed inside a pushed-down predicate.
+    """
+    keys = ["type"] + [n for n in (names or []) if n != "type"]
+    rows = raw.where(jb.has_body(F.col("value"))).select(
+        "seq", "received_at", "value", F.json_tuple("value", *keys).alias(*keys))
+    return (rows.withColumn("ts", epoch_ms(F.col("received_at")))
+            .withColumn("topic", jb.topic_from_type(F.col("type"))))
 
 
 def startup_rows(raw: DataFrame) -> DataFrame:
     """Launch rows: seq, mid, uid, appid, area, os, ch, vs, type, ts (mid may be null)."""
-    b = bodies(raw).where(F.col("topic") == jb.STARTUP_TOPIC)
-    return fields(b, LAUNCH_FIELDS).select("seq", *LAUNCH_FIELDS, "ts")
+    b = bodies(raw, LAUNCH_FIELDS).where(F.col("topic") == jb.STARTUP_TOPIC)
+    return b.select("seq", *LAUNCH_FIELDS, "ts")
 
 
 def event_rows(raw: DataFrame) -> DataFrame:
     """Event rows: every body not routed to startup, numeric ids read as text."""
-    b = bodies(raw).where(F.col("topic") == jb.EVENT_TOPIC)
-    return fields(b, EVENT_FIELDS).select("seq", *EVENT_FIELDS, "ts")
+    b = bodies(raw, EVENT_FIELDS).where(F.col("topic") == jb.EVENT_TOPIC)
+    return b.select("seq", *EVENT_FIELDS, "ts")
 
 
 def device_logs(raw: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -65,7 +56,7 @@ def device_logs(raw: DataFrame, extra: list[str] | None = None) -> DataFrame:
     One parse serves both kinds; ``extra`` names further body keys to read.
     """
     names = ["mid", "uid"] + [n for n in (extra or []) if n not in ("mid", "uid")]
-    b = fields(bodies(raw), names).where(F.col("mid").isNotNull())
+    b = bodies(raw, names).where(F.col("mid").isNotNull())
     return b.select("seq", "received_at", "ts", utc_day(F.col("received_at")).alias("log_date"),
                     "topic", *names)
 
@@ -81,8 +72,7 @@ def launches(raw: DataFrame, tz: str = "UTC") -> DataFrame:
 def events(raw: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Events with a device: seq, received_at, ts, log_date, mid, uid, evid and ``extra`` keys."""
     names = ["mid", "uid", "evid"] + [n for n in (extra or []) if n not in ("mid", "uid", "evid")]
-    b = bodies(raw).where(F.col("topic") == jb.EVENT_TOPIC)
-    b = fields(b, names).where(F.col("mid").isNotNull())
+    b = bodies(raw, names).where((F.col("topic") == jb.EVENT_TOPIC) & F.col("mid").isNotNull())
     return b.select("seq", "received_at", "ts", utc_day(F.col("received_at")).alias("log_date"),
                     *names)
 
@@ -111,13 +101,13 @@ def stamped(raw: DataFrame) -> DataFrame:
     """Every body with key ts set to the receive time: seq, ts, topic, log_date, value."""
     b = bodies(raw)
     return b.select("seq", "ts", "topic", utc_day(F.col("received_at")).alias("log_date"),
-                    jb.stamp_ts(F.col("body"), F.col("ts")).alias("value"))
+                    jb.stamp_ts(jb.parse_body(F.col("value")), F.col("ts")).alias("value"))
 
 
 def rejects(raw: DataFrame) -> DataFrame:
     """Raw logs that cannot be used: seq, received_at, reason (null, not_json, not_object, no_mid)."""
-    parsed = jb.parse_body(F.col("value"))
-    out = raw.select("seq", "received_at", jb.reject_reason(F.col("value"), parsed).alias("reason"))
+    mid = F.get_json_object(F.col("value"), "$.mid")
+    out = raw.select("seq", "received_at", jb.reject_reason(F.col("value"), mid).alias("reason"))
     return one_per_seq(out.where(F.col("reason").isNotNull()))
 
 

@@ -24,14 +24,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan over all task slots when its files give fewer splits than that.
+
+    Parquet splits at row-group boundaries, so a large file written as one row group
+    is read by one task. The raw feeds are parsed right after the scan, which is
+    the costliest step; a round-robin repartition then moves each raw row once so
+    every slot parses. A scan with enough splits is returned as it is.
+    """
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def app_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw app logs: seq, received_at, value (the body text)."""
-    return read_table(spark, data_dir, APP_LOGS)
+    return spread(spark, read_table(spark, data_dir, APP_LOGS))
 
 
 def db_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded change entries of the shop database, in binlog order by seq."""
-    return read_table(spark, data_dir, DB_CHANGES)
+    return spread(spark, read_table(spark, data_dir, DB_CHANGES))
 
 
 def dau_seen(spark: SparkSession, data_dir: str) -> DataFrame:
