@@ -128,18 +128,19 @@ def once_per_minute(windows: DataFrame) -> DataFrame:
 def alert_documents(events: DataFrame, window: str = WINDOW, slide: str = SLIDE) -> DataFrame:
     """Stored alerts: alert_id, mid, uids, item_ids, events, ts.
 
-    The chosen windows (one per device and minute) are few, so their evidence is
-    gathered by a second pass that joins candidate events' windows to them.
+    Evidence is gathered in the same aggregation that applies the rule, over the
+    candidate events only; each id then keeps its window with the latest end.
     """
     cand = candidate_events(events.select("seq", "received_at", "mid", "uid", "evid", "itemid"),
                             _duration_ms(window))
-    chosen = once_per_minute(alerting_windows(cand, window, slide, prefilter=False))
-    chosen = chosen.select("alert_id", "mid", F.col("ts").alias("window_end_ms"))
-    w = windowed(cand, window, slide).withColumn("window_end_ms", epoch_ms(F.col("window_end")))
-    docs = (w.join(chosen, ["mid", "window_end_ms"], "inner")
-            .groupBy("alert_id", "mid", "window_end_ms").agg(*evidence_aggs()))
-    return docs.select("alert_id", "mid", "uids", "item_ids", "events",
-                       F.col("window_end_ms").alias("ts"))
+    per_window = windowed(cand, window, slide).groupBy("mid", "window_end").agg(*evidence_aggs())
+    ts = epoch_ms(F.col("window_end"))
+    alerting = (per_window.where((F.size("uids") >= MIN_ACCOUNTS) & ~F.col("has_click"))
+                .select(minute_key(F.col("mid"), ts).alias("alert_id"), "mid", "uids",
+                        "item_ids", "events", ts.alias("ts")))
+    best = alerting.groupBy("alert_id", "mid").agg(
+        F.max_by(F.struct("uids", "item_ids", "events", "ts"), F.col("ts")).alias("d"))
+    return best.select("alert_id", "mid", "d.uids", "d.item_ids", "d.events", "d.ts")
 
 
 def daily_alerts(docs: DataFrame) -> DataFrame:
