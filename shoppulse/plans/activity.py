@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoppulse.operators import activity as A
 from shoppulse.operators import logs as L
 from shoppulse.session import use_utc
+from shoppulse.sinks.tables import replace_table
 from shoppulse.sources import tables as T
 
 DEFAULT_DAY = "2024-03-02"
@@ -28,9 +29,15 @@ def dau_anti_join_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.one_per_seq(fresh.select("seq", "mid", "log_date"))
 
 
-def dau_seen_set_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seen sets after adding every launching device to its log date's set."""
-    return A.seen_union(T.dau_seen(spark, data_dir), _launches(spark, data_dir))
+def dau_seen_set_union(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Seen sets after adding every launching device to its log date's set.
+
+    With out, the new sets are written there to replace the old ones.
+    """
+    sets = A.seen_union(T.dau_seen(spark, data_dir), _launches(spark, data_dir))
+    if out:
+        return replace_table(sets, out, cluster_by=["set_key"])
+    return sets
 
 
 def dau_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,10 +55,12 @@ def log_collect_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.one_per_seq(s)
 
 
-def log_body_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw logs that cannot be processed: seq, received_at, reason."""
+def log_body_rejects(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Raw logs that cannot be processed: seq, received_at, reason (quarantined to out)."""
+    from shoppulse.sinks.tables import replace_table
     use_utc(spark)
-    return L.rejects(T.app_logs(spark, data_dir))
+    rejected = L.rejects(T.app_logs(spark, data_dir))
+    return replace_table(rejected, out) if out else rejected
 
 
 def log_archive_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

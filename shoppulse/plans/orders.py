@@ -9,6 +9,7 @@ from shoppulse.operators import changes as C
 from shoppulse.operators import orders as O
 from shoppulse.operators import revenue as R
 from shoppulse.session import use_utc
+from shoppulse.sinks.tables import replace_table
 from shoppulse.sources import tables as T
 
 DEFAULT_DAY = "2024-03-02"
@@ -56,8 +57,10 @@ def order_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.parsed(order_records(spark, data_dir))
 
 
-def order_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return O.rejected(order_records(spark, data_dir))
+def order_rejects(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Order records that cannot be loaded, with the reason; written to out when given."""
+    rejected = O.rejected(order_records(spark, data_dir))
+    return replace_table(rejected, out) if out else rejected
 
 
 def order_date_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,13 +71,21 @@ def order_mask_phone(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.masked(order_records(spark, data_dir))
 
 
-def order_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order table as the order-intake stream leaves it (batch form)."""
-    return order_table(spark, data_dir).select(*ORDER_COLUMNS)
+def order_ingest_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The order table as the order-intake stream leaves it (batch form).
 
+    With out, the table is written there partitioned by create_date.
+    """
+    table = order_table(spark, data_dir)
+    if out:
+        replace_table(table, out, partition_by=["create_date"])
+    return table.select(*ORDER_COLUMNS)
 
-def order_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return O.current_state(_changes(spark, data_dir))
+
+def order_current_state(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Current orders after inserts, updates and deletes; written to out (by id) when given."""
+    state = O.current_state(_changes(spark, data_dir))
+    return replace_table(state, out, cluster_by=["id"]) if out else state
 
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -207,3 +207,14 @@ def test_components_match_union_find(spark):
                                  spark.createDataFrame(edges, "a string, b string")).collect()
     assert {r.node: r.component for r in got} == comp
     assert all(r.size == sum(1 for n in nodes if comp[n] == r.component) for r in got)
+
+
+def test_written_tables_read_back(spark, data_root, scratch):
+    import os
+    from shoppulse.plans import alerts, orders
+    d = os.path.join(data_root, "sf0.001")
+    first = alerts.alert_index_upsert(spark, d, index_out=f"{scratch}/index")
+    assert sorted(map(repr, first.collect())) == \
+        sorted(map(repr, alerts.alert_index_upsert(spark, d).collect()))
+    state = orders.order_current_state(spark, d, out=f"{scratch}/state")
+    assert state.count() == orders.order_current_state(spark, d).count()
