@@ -1,6 +1,6 @@
 """Iterative graph jobs as DataFrame joins: connected components and root finding.
 
-Each round is a few joins and aggregates over the whole graph; the driver only
+Each round is a few joins and aggregates over the whole graph; Spark's driver only
 reads one count per round to test convergence. State is cut from its lineage
 with a reliable checkpoint every round, so plans stay short and a lost executor
 recomputes one round at most. The session must have a checkpoint folder.
