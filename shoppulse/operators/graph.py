@@ -11,44 +11,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame,
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """node, component (smallest node of its component), size.
 
-    nodes: one column ``node``; edges: ``a``, ``b`` (undirected). Labels start as
-    the node itself; each round takes the smallest label over neighbours, then
-    shortcuts through the label's own label, which roughly halves the remaining
-    distance. Grouping is by node after map-side minima, so a node with a huge
-    number of edges costs one partial row per task.
+    nodes: one column ``node``; edges: ``a``, ``b`` (undirected; ends missing from nodes
+    are added). Labels start as the node itself. Each round every node takes the smallest
+    label among its neighbours, and hands it to the node its old label names, so whole
+    trees of labels hook onto smaller ones; then each label is replaced by its own label.
+    The number of rounds grows with the logarithm of the longest chain; the loop ends
+    when a round changes nothing. Grouping is by node after map-side minima, so a node
+    with a huge number of edges costs one partial row per task.
     """
     e = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     e = e.where(F.col("a") != F.col("b")).distinct().checkpoint()
-    labels = nodes.select("node").distinct().select("node", F.col("node").alias("label"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        neigh = (e.join(labels.select(F.col("node").alias("b"), F.col("label").alias("lb")), "b")
-                 .groupBy("a").agg(F.min("lb").alias("lmin")))
-        step = (labels.join(neigh, labels["node"] == neigh["a"], "left")
-                .select("node", F.least("label", F.coalesce("lmin", "label")).alias("label")))
-        hop = step.select(F.col("node").alias("label"), F.col("label").alias("ll"))
-        step = (step.join(hop, "label", "left")
-                .select("node", F.least("label", F.coalesce("ll", "label")).alias("label")))
+    labels = (nodes.select("node").unionByName(e.select(F.col("a").alias("node"))).distinct()
+              .select("node", F.col("node").alias("label")).checkpoint())
+    while True:
+        near = (e.join(labels.select(F.col("node").alias("b"), F.col("label").alias("near")), "b")
+                .groupBy("a").agg(F.min("near").alias("near")))
+        seen = labels.join(near, labels["node"] == near["a"], "left").select(
+            "node", "label", F.least("label", "near").alias("low"))
+        hooked = (seen.select("node", "label", "low")
+                  .unionByName(seen.where(F.col("low") < F.col("label"))
+                               .select(F.col("label").alias("node"), F.lit(None).cast(
+                                   labels.schema["label"].dataType).alias("label"), "low"))
+                  .groupBy("node").agg(F.max("label").alias("old"), F.min("low").alias("low")))
+        jump = hooked.select(F.col("node").alias("low"), F.col("low").alias("next"))
+        step = hooked.join(jump, "low").select("node", "old", F.least("low", "next").alias("label"))
         step = step.checkpoint()
-        changed = (step.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = step
+        changed = step.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = step.select("node", "label")
         if changed == 0:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
 
 
-def resolve_roots(links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def resolve_roots(links: DataFrame) -> DataFrame:
     """id, root_id, depth: follow parent links to the end by pointer jumping.
 
     links: ``id`` (unique) and ``parent`` (null, or an id that may or may not exist).
@@ -65,7 +64,7 @@ def resolve_roots(links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
                      F.when(F.col("ptr").isNull(), F.col("id")).alias("root"),
                      F.when(F.col("ptr").isNull(), F.lit(0)).alias("depth")))
     state = state.checkpoint()
-    for _ in range(max_rounds):
+    while True:
         open_ = state.where(F.col("root").isNull())
         target = state.select(F.col("id").alias("ptr"), F.col("ptr").alias("t_ptr"),
                               F.col("dist").alias("t_dist"), F.col("root").alias("t_root"),
@@ -85,7 +84,5 @@ def resolve_roots(links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
         state = nxt
         if newly == 0 or still_open == 0:
             break
-    else:
-        raise RuntimeError("root resolution did not converge")
     return state.select("id", F.col("root").alias("root_id"), F.col("depth").cast("int")
                         .alias("depth"))
