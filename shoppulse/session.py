@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -56,9 +59,25 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{base}/shoppulse/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a file: scheme so the path can be used by Python on a local run."""
-    return path[5:] if path.startswith("file:") else path
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the session's Python workers, once per application.
+
+    Jobs with Python functions call it, so that workers need no copy of the package and
+    no search path of their own.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package = Path(__file__).resolve().parent
+    archive = os.path.join(tempfile.mkdtemp(prefix="run-"), f"{package.name}.zip")
+    with zipfile.ZipFile(archive, "w") as out:
+        for source in sorted(package.rglob("*.py")):
+            out.write(source, source.relative_to(package.parent))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
