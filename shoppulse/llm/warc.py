@@ -6,6 +6,7 @@ the content (response); the others become short revisit records that refer to it
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
@@ -67,22 +68,23 @@ def record_text(url: Column, payload: Column, captured: Column) -> Column:
 
 
 def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str = "url", payload: str = "html",
-                   captured: Column | None = None) -> None:
+                   captured: Column | None = None, compression: str = "gzip") -> None:
     """Write a WARC record for every page into new archive files under ``path``.
 
     A null payload is empty; a null URL leaves its header out. ``captured`` is the capture
-    time (default: now). Keys must be whole numbers. The files are plain WARC, in Spark's own
-    naming, and a lost task writes its file again.
+    time (default: now). Keys must be whole numbers. The files are WARC in Spark's own naming,
+    each compressed as a whole; choose "none" for readers that seek to single records. A lost
+    task writes its file again.
     """
     body = F.coalesce(F.col(payload), F.lit(""))
     headers = pages.select(F.col(key).alias("id"), F.sha1(body.cast("binary")).alias("payload_digest"),
                            F.octet_length(body).cast("long").alias("payload_bytes"))
     total = headers.agg(F.sum("payload_bytes")).first()[0] or 0
+    archives = int(total // ARCHIVE_BYTES) + 1
     rows = (pages.select(F.col(key).alias("id"), F.col(url).alias("url"), body.alias("payload"))
-            .join(resolve_revisits(headers).dropDuplicates(["id"]), "id"))
+            .repartition(archives, "id").join(resolve_revisits(headers).dropDuplicates(["id"]), "id"))
     record = record_text(F.col("url"), F.col("payload"), F.current_timestamp() if captured is None else captured)
-    (rows.select(record.alias("value")).repartition(int(total // ARCHIVE_BYTES) + 1)
-     .write.option("lineSep", RECORD_END).text(path))
+    rows.select(record.alias("value")).write.option("lineSep", RECORD_END).text(path, compression=compression)
 
 
 def parse_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -113,7 +115,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for content in batch["content"]:
                 rows = []
-                for headers, block in parse_records(content):
+                for headers, block in parse_records(gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content):
                     head, _, payload = block.partition(b"\r\n\r\n")
                     size = int(dict(_HEADER.findall(head + b"\r\n"))[b"Content-Length"])
                     digest = headers["warc-payload-digest"].partition(":")[2]
