@@ -17,7 +17,7 @@ from shoppulse.session import job_dir
 #: Words of a block; smaller if the smallest target would hold under a hundred blocks.
 BLOCK_WORDS = 256
 #: A source is read in shards of about this many words.
-SHARD_WORDS = 4_000_000
+SHARD_WORDS = 1_000_000
 #: The mix takes no document more often than this.
 MAX_PASSES = 3
 
