@@ -78,7 +78,9 @@ class PrefixTree:
             (run, last, depth, ends, children, least, most), common = walk.pop()
             common += len(run & members)
             left = size - bisect_right(probe, last)
-            if (not linked(min(common + most - depth, size), size, most)
+            # At best all further n-grams of a stored set are shared, or all that the probe has left.
+            reach = min(common + most - depth, size)
+            if (not linked(reach, size, reach - common + depth)
                     or not linked(common + left, size, max(least, common + left))):
                 continue
             for k in ends:
