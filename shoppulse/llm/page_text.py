@@ -41,6 +41,8 @@ SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 TEMPLATE_PAGES = 0.5
 #: An element is followed into the one child that holds at least this share of its text.
 MAIN_SHARE = 0.6
+#: Text that all pages of a host share is part of its template up to this share of all text.
+FIXED_SHARE = 0.3
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -141,6 +143,8 @@ def choose_main(roles: pd.DataFrame, pages: int) -> tuple[str, list[str]]:
     roles: role, vector (fingerprint of the occurrence vector), pages, chars, fixed.
     """
     fixed = roles[roles["fixed"] & (roles["pages"] >= max(3, TEMPLATE_PAGES * pages))]["role"].tolist()
+    if roles[roles["role"].isin(fixed)]["chars"].sum() > FIXED_SHARE * roles["chars"].sum():
+        fixed = []  # the host's pages are copies of each other
     fixed += roles[roles["chars"] == 0]["role"].tolist()
     live = roles[~roles["role"].isin(fixed)]
     mass: dict[str, int] = {}
