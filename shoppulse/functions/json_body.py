@@ -1,10 +1,8 @@
 """Log bodies: open JSON objects sent by the app.
 
-A value has a body when it parses as one JSON object (``json_object_keys`` is not
-null: one tokenizing pass, no tree built). Fields are read by exact top-level key
-as text with ``json_tuple``: a JSON string as is, a JSON number as its text, a
-missing key or null as null. Only stamping, which rewrites the object, parses it
-into a VARIANT.
+A value has a body when the whole text is exactly one JSON object. The test and the reading
+of fields are one strict pass. Only stamping, which rewrites the object, parses it into a
+VARIANT.
 """
 
 from __future__ import annotations
@@ -22,25 +20,27 @@ REASON_NOT_OBJECT = "not_object"
 REASON_NO_MID = "no_mid"
 
 
-def parse_body(value: Column) -> Column:
-    """VARIANT of the text, or null when it is not valid JSON."""
-    return F.try_parse_json(value)
+_END = "_end"
 
 
-def has_body(value: Column) -> Column:
-    """True when the text parses as one JSON object."""
-    return F.json_object_keys(value).isNotNull()
+def body_fields(value: Column, names: list[str]) -> Column:
+    """An array with one struct of the named keys when the text is one JSON object, else empty.
 
-
-def is_object(value: Column, parsed: Column) -> Column:
-    """True when the text is valid JSON whose top level is an object."""
-    return parsed.isNotNull() & value.rlike(r"^\s*\{")
+    The text is read once, as the first element of an array that ends in a mark of our own:
+    text behind the object, a second object or a bracket too many moves or hides the mark.
+    A string comes as is, another value as its JSON text, a missing key or null as null.
+    """
+    fields = ", ".join(f"`{n}`: string" for n in [*names, _END])
+    whole = F.from_json(F.concat(F.lit("["), value, F.lit(f',{{"{_END}":"1"}}]')), f"array<struct<{fields}>>",
+                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    alone = F.filter(F.array(whole), lambda a: (F.size(a) == 2) & (F.element_at(a, 2)[_END] == "1"))
+    return F.filter(F.flatten(alone), lambda x: x.isNotNull() & x[_END].isNull())
 
 
-def text_field(parsed: Column, key: str) -> Column:
-    """Top-level key of a body as text (numbers give their JSON text)."""
-    escaped = key.replace("'", "\\'")
-    return F.try_variant_get(parsed, f"$['{escaped}']", "string")
+def is_json(value: Column) -> Column:
+    """True when the text is one valid JSON value of any kind."""
+    whole = F.try_parse_json(F.concat(F.lit("["), value, F.lit(",0]"))).cast("array<variant>")
+    return F.coalesce(F.size(whole) == 2, F.lit(False))
 
 
 def topic_from_type(type_text: Column) -> Column:
@@ -49,15 +49,15 @@ def topic_from_type(type_text: Column) -> Column:
     return F.when(is_startup, F.lit(STARTUP_TOPIC)).otherwise(F.lit(EVENT_TOPIC))
 
 
-def reject_reason(value: Column, mid: Column) -> Column:
-    """Why a raw log cannot be used, or null when it can; mid is the body's mid text.
+def reject_reason(value: Column, fields: Column) -> Column:
+    """Why a raw log cannot be used, or null when it can; fields are its body_fields with mid.
 
     Uses the same body test as parsing, so rejects and parsed rows split every log.
     """
     return (F.when(value.isNull(), F.lit(REASON_NULL))
-            .when(has_body(value), F.when(mid.isNull(), F.lit(REASON_NO_MID)))
-            .when(parse_body(value).isNull(), F.lit(REASON_NOT_JSON))
-            .otherwise(F.lit(REASON_NOT_OBJECT)))
+            .when(F.size(fields) == 1, F.when(fields[0]["mid"].isNull(), F.lit(REASON_NO_MID)))
+            .when(is_json(value), F.lit(REASON_NOT_OBJECT))
+            .otherwise(F.lit(REASON_NOT_JSON)))
 
 
 def stamp_ts(parsed: Column, ts_ms: Column) -> Column:

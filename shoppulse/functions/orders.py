@@ -6,11 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
-# Exact amounts: wide enough for any plain decimal the shop writes.
+# Exact amounts: up to 29 whole digits. Longer ones cannot be added up and are set aside.
 AMOUNT_TYPE = "decimal(38,9)"
 
 REASON_NO_ID = "no_id"
 REASON_BAD_AMOUNT = "bad_amount"
+REASON_LONG_AMOUNT = "long_amount"
 REASON_BAD_CREATE_TIME = "bad_create_time"
 
 
@@ -19,8 +20,8 @@ def is_plain_decimal(text: Column) -> Column:
 
 
 def exact_amount(text: Column) -> Column:
-    """The plain decimal as an exact decimal; null when it is not one."""
-    return F.when(is_plain_decimal(text), F.trim(text).cast(AMOUNT_TYPE))
+    """The plain decimal as an exact decimal; null when it is not one or too long."""
+    return F.when(is_plain_decimal(text), F.trim(text).try_cast(AMOUNT_TYPE))
 
 
 def has_space(text: Column) -> Column:
@@ -49,4 +50,5 @@ def reject_reason(order_id: Column, amount_text: Column, create_time: Column) ->
     """First failed check of an order record, or null when it loads."""
     return (F.when(order_id.isNull(), F.lit(REASON_NO_ID))
             .when(~is_plain_decimal(amount_text), F.lit(REASON_BAD_AMOUNT))
+            .when(exact_amount(amount_text).isNull(), F.lit(REASON_LONG_AMOUNT))
             .when(~has_space(create_time), F.lit(REASON_BAD_CREATE_TIME)))

@@ -128,19 +128,19 @@ def once_per_minute(windows: DataFrame) -> DataFrame:
 def alert_documents(events: DataFrame, window: str = WINDOW, slide: str = SLIDE) -> DataFrame:
     """Stored alerts: alert_id, mid, uids, item_ids, events, ts.
 
-    Evidence is gathered in the same aggregation that applies the rule, over the
-    candidate events only; each id then keeps its window with the latest end.
+    The rule first finds each id's last alerting window from narrow rows; evidence is
+    then gathered for those windows only, matched to events by device and minute.
     """
-    cand = candidate_events(events.select("seq", "received_at", "mid", "uid", "evid", "itemid"),
-                            _duration_ms(window))
-    per_window = windowed(cand, window, slide).groupBy("mid", "window_end").agg(*evidence_aggs())
-    ts = epoch_ms(F.col("window_end"))
-    alerting = (per_window.where((F.size("uids") >= MIN_ACCOUNTS) & ~F.col("has_click"))
-                .select(minute_key(F.col("mid"), ts).alias("alert_id"), "mid", "uids",
-                        "item_ids", "events", ts.alias("ts")))
-    best = alerting.groupBy("alert_id", "mid").agg(
-        F.max_by(F.struct("uids", "item_ids", "events", "ts"), F.col("ts")).alias("d"))
-    return best.select("alert_id", "mid", "d.uids", "d.item_ids", "d.events", "d.ts")
+    length = _duration_ms(window)
+    cols = events.select("seq", "received_at", "mid", "uid", "evid", "itemid")
+    kept = once_per_minute(alerting_windows(cols, window, slide))
+    reach = kept.withColumn("minute", F.explode(F.sequence(
+        F.floor((F.col("ts") - length) / 60000), F.floor((F.col("ts") - 1) / 60000))))
+    at = epoch_ms(F.col("received_at"))
+    held = (cols.withColumn("at", at).withColumn("minute", F.floor(at / 60000)).join(reach, ["mid", "minute"])
+            .where((F.col("at") >= F.col("ts") - length) & (F.col("at") < F.col("ts"))))
+    return (held.groupBy("alert_id", "mid", "ts").agg(*evidence_aggs())
+            .select("alert_id", "mid", "uids", "item_ids", "events", "ts"))
 
 
 def daily_alerts(docs: DataFrame) -> DataFrame:
@@ -167,17 +167,15 @@ def merge_index(new_docs: DataFrame, index: DataFrame) -> DataFrame:
     keeps one document (largest ts, then largest uids, item_ids, events); documents
     without an id are appended, repeats included. Merging twice gives the same index.
     """
-    new = new_docs.select(F.col("alert_id").alias("doc_id"), "mid", "uids", "item_ids",
-                          "events", "ts", F.lit("new").alias("source"))
-    with_id = index.where(F.col("doc_id").isNotNull())
+    columns = ["doc_id", "mid", "uids", "item_ids", "events", "ts"]
+    with_id = (new_docs.withColumnRenamed("alert_id", "doc_id").select(*columns, F.lit(True).alias("new"))
+               .unionByName(index.where(F.col("doc_id").isNotNull()).select(*columns, F.lit(False).alias("new"))))
     best = (with_id.groupBy("doc_id")
-            .agg(F.max(F.struct("ts", "uids", "item_ids", "events", "mid")).alias("d"))
-            .join(new.select("doc_id"), "doc_id", "left_anti")
+            .agg(F.max(F.struct("new", "ts", "uids", "item_ids", "events", "mid")).alias("d"))
             .select("doc_id", "d.mid", "d.uids", "d.item_ids", "d.events", "d.ts",
-                    F.lit("kept").alias("source")))
-    appended = index.where(F.col("doc_id").isNull()).select(
-        "doc_id", "mid", "uids", "item_ids", "events", "ts", F.lit("appended").alias("source"))
-    return new.unionByName(best).unionByName(appended)
+                    F.when(F.col("d.new"), "new").otherwise("kept").alias("source")))
+    appended = index.where(F.col("doc_id").isNull()).select(*columns, F.lit("appended").alias("source"))
+    return best.unionByName(appended)
 
 
 def burst_devices(events: DataFrame) -> DataFrame:

@@ -27,13 +27,12 @@ def one_per_seq(df: DataFrame) -> DataFrame:
 def bodies(raw: DataFrame, names: list[str] | None = None) -> DataFrame:
     """Logs whose value is one JSON object: seq, received_at, ts, topic and the named keys.
 
-    Keys are read by a ``json_tuple`` generator. Filters on its output cannot be
-    pushed below it, so each body is tokenized once per read, after the scan is
-    spread, never re-parsed inside a pushed-down predicate.
+    Keys are read by a generator. Filters on its output cannot be pushed below it, so
+    each text is parsed once per read.
     """
     keys = ["type"] + [n for n in (names or []) if n != "type"]
-    rows = raw.where(jb.has_body(F.col("value"))).select(
-        "seq", "received_at", "value", F.json_tuple("value", *keys).alias(*keys))
+    rows = raw.select("seq", "received_at", "value",
+                      F.inline(jb.body_fields(F.col("value"), keys)).alias(*keys, "_end")).drop("_end")
     return (rows.withColumn("ts", epoch_ms(F.col("received_at")))
             .withColumn("topic", jb.topic_from_type(F.col("type"))))
 
@@ -99,15 +98,18 @@ def routed(raw: DataFrame) -> DataFrame:
 
 def stamped(raw: DataFrame) -> DataFrame:
     """Every body with key ts set to the receive time: seq, ts, topic, log_date, value."""
+    # Of a key that a body repeats, the last value counts.
+    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     b = bodies(raw)
     return b.select("seq", "ts", "topic", utc_day(F.col("received_at")).alias("log_date"),
-                    jb.stamp_ts(jb.parse_body(F.col("value")), F.col("ts")).alias("value"))
+                    jb.stamp_ts(F.parse_json("value"), F.col("ts")).alias("value"))
 
 
 def rejects(raw: DataFrame) -> DataFrame:
     """Raw logs that cannot be used: seq, received_at, reason (null, not_json, not_object, no_mid)."""
-    mid = F.get_json_object(F.col("value"), "$.mid")
-    out = raw.select("seq", "received_at", jb.reject_reason(F.col("value"), mid).alias("reason"))
+    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    read = raw.select("seq", "received_at", "value", jb.body_fields(F.col("value"), ["mid"]).alias("fields"))
+    out = read.select("seq", "received_at", jb.reject_reason(F.col("value"), F.col("fields")).alias("reason"))
     return one_per_seq(out.where(F.col("reason").isNotNull()))
 
 

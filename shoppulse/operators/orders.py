@@ -36,8 +36,8 @@ def parsed(records: DataFrame) -> DataFrame:
     """Valid records typed: total_amount as double, create_date and create_hour cut."""
     c = checked(records).where(F.col("reason").isNull())
     return c.select("seq", "row_index", "id", "user_id", "province_id", "order_status",
-                    "payment_way", "consignee_tel", F.col("amount").cast("double")
-                    .alias("total_amount"), "create_time", "create_date", "create_hour")
+                    "payment_way", "consignee_tel", F.trim("total_amount")
+                    .cast("double").alias("total_amount"), "create_time", "create_date", "create_hour")
 
 
 def rejected(records: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def order_rows(records: DataFrame) -> DataFrame:
     cols = []
     for n in ORDER_FIELDS:
         if n == "total_amount":
-            cols.append(F.col("amount").cast("double").alias("total_amount"))
+            cols.append(F.trim("total_amount").cast("double").alias("total_amount"))
         elif n == "consignee_tel":
             cols.append(of.mask_phone(F.col("consignee_tel")).alias("consignee_tel"))
         else:

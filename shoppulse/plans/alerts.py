@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoppulse.operators import alerts as AL
 from shoppulse.operators import logs as L
-from shoppulse.sinks.tables import replace_table
+from shoppulse.sinks.tables import current_version, write_version
 from shoppulse.session import use_utc
 from shoppulse.sources import tables as T
 
@@ -50,29 +50,32 @@ def coupon_alert_backfill(spark: SparkSession, data_dir: str, first_day: str = "
     """Alerts whose time falls in [first_day, last_day], computed over the whole log.
 
     Windows that cross the range edges see all their events, since the rule runs
-    over the whole log before the range is cut. With index_out, the repaired index
-    (these alerts upserted by id into the existing documents) is written there;
-    rerunning, or running overlapping ranges, leaves the same index.
+    over the whole log before the range is cut. With index_out, these alerts are merged
+    by id into the index there, which starts from the existing documents; rerunning, or
+    running overlapping ranges in any order, leaves the same index.
     """
     docs = coupon_alerts(spark, data_dir)
     lo = F.unix_millis(F.to_timestamp(F.lit(first_day), "yyyy-MM-dd"))
     hi = F.unix_millis(F.to_timestamp(F.lit(last_day), "yyyy-MM-dd")) + F.lit(86_400_000)
     picked = docs.where((F.col("ts") >= lo) & (F.col("ts") < hi))
     if index_out:
-        replace_table(AL.merge_index(picked, T.alert_docs(spark, data_dir)), index_out,
-                      cluster_by=["doc_id"])
+        write_version(AL.merge_index(picked, _index(spark, data_dir, index_out)), index_out, ["doc_id"])
     return picked
 
 
 def alert_index_upsert(spark: SparkSession, data_dir: str, index_out: str | None = None) -> DataFrame:
     """The alert index after merging the new alerts into the existing documents.
 
-    With index_out the merged index is written there, clustered by doc_id.
+    With index_out they are merged into the index there, clustered by doc_id.
     """
-    merged = AL.merge_index(coupon_alerts(spark, data_dir), T.alert_docs(spark, data_dir))
-    if index_out:
-        return replace_table(merged, index_out, cluster_by=["doc_id"])
-    return merged
+    merged = AL.merge_index(coupon_alerts(spark, data_dir), _index(spark, data_dir, index_out))
+    return write_version(merged, index_out, ["doc_id"]) if index_out else merged
+
+
+def _index(spark: SparkSession, data_dir: str, index_out: str | None) -> DataFrame:
+    """The index at index_out if there is one yet, else the existing documents."""
+    written = current_version(spark, index_out) if index_out else None
+    return T.alert_docs(spark, data_dir) if written is None else written
 
 
 def alerts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

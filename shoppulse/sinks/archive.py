@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 def write_archive(stamped: DataFrame, path: str) -> None:
     """Replace the archive at path with the lines of stamped (log_date, value).
 
-    Rows are clustered by day before the write so each day's folder gets few files;
-    rewriting the same input leaves the same lines.
+    Rows are gathered by day so each day's folder gets few files, and Spark splits days that
+    are too large for one task. Rewriting the same input leaves the same lines.
     """
     (stamped.select("log_date", F.col("value").alias("line"))
-     .repartition("log_date")
-     .sortWithinPartitions("log_date", "line")
+     .hint("rebalance", "log_date")
      .write.mode("overwrite").partitionBy("log_date").text(path))
 
 

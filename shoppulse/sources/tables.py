@@ -24,28 +24,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread a scan over all task slots when its files give fewer splits than that.
+def read_feed(spark: SparkSession, data_dir: str, name: str, partitions: int | None = None) -> DataFrame:
+    """A raw feed. ``partitions`` deals its rows over that many tasks before they are parsed.
 
-    Parquet splits at row-group boundaries, so a large file written as one row group
-    is read by one task. The raw feeds are parsed right after the scan, which is
-    the costliest step; a round-robin repartition then moves each raw row once so
-    every slot parses. A scan with enough splits is returned as it is.
+    Only a feed stored as few large row groups gains from that; it costs a shuffle.
     """
-    slots = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    feed = read_table(spark, data_dir, name)
+    return feed.repartition(partitions) if partitions else feed
 
 
-def app_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def app_logs(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """Raw app logs: seq, received_at, value (the body text)."""
-    return spread(spark, read_table(spark, data_dir, APP_LOGS))
+    return read_feed(spark, data_dir, APP_LOGS, partitions)
 
 
-def db_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def db_changes(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """Decoded change entries of the shop database, in binlog order by seq."""
-    return spread(spark, read_table(spark, data_dir, DB_CHANGES))
+    return read_feed(spark, data_dir, DB_CHANGES, partitions)
 
 
 def dau_seen(spark: SparkSession, data_dir: str) -> DataFrame:
