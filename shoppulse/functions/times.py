@@ -47,8 +47,3 @@ def valid_day(text: Column) -> Column:
 def previous_day(text: Column) -> Column:
     """The calendar day before a yyyy-MM-dd date, as yyyy-MM-dd."""
     return F.date_sub(F.to_date(text, DAY_FORMAT), 1).cast("string")
-
-
-def day_start(day: str) -> Column:
-    """Start of a UTC day as a timestamp literal."""
-    return F.to_timestamp(F.lit(day), DAY_FORMAT)

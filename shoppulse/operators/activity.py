@@ -9,7 +9,7 @@ from landing whole on one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SET_PREFIX = "dau:"
@@ -80,15 +80,16 @@ def first_active(launches: DataFrame, seen: DataFrame) -> DataFrame:
             .agg(F.min("log_date").alias("first_date")))
 
 
-def new_devices_by_day(launches: DataFrame, seen: DataFrame) -> DataFrame:
-    """log_date, new_mid for every active day (0 allowed)."""
-    days = active_pairs(launches, seen).select("log_date").distinct()
-    firsts = (first_active(launches, seen).groupBy("first_date")
-              .agg(F.count("*").alias("new_mid"))
-              .withColumnRenamed("first_date", "log_date"))
-    return (days.join(firsts, "log_date", "left")
-            .select("log_date", F.coalesce(F.col("new_mid"), F.lit(0)).cast("bigint")
-                    .alias("new_mid")))
+def daily_devices(launches: DataFrame, seen: DataFrame) -> DataFrame:
+    """log_date, dau, new_mid: active and new devices of every active day, in one pass.
+
+    Distinct (day, device) pairs are taken once; a pair is new on the device's first day.
+    """
+    own = Window.partitionBy("mid")
+    pairs = active_pairs(launches, seen).distinct().withColumn("first_date", F.min("log_date").over(own))
+    return pairs.groupBy("log_date").agg(
+        F.count("mid").alias("dau"),
+        F.count(F.when(F.col("log_date") == F.col("first_date"), F.col("mid"))).alias("new_mid"))
 
 
 def new_devices_on(launches: DataFrame, seen: DataFrame, day: str) -> DataFrame:

@@ -178,6 +178,28 @@ def merge_index(new_docs: DataFrame, index: DataFrame) -> DataFrame:
     return best.unionByName(appended)
 
 
+def compacted(writes: DataFrame) -> DataFrame:
+    """The index that many writes add up to: write_id, doc_id, mid, uids, item_ids, events, ts.
+
+    Each id keeps its last write; every write without an id stays. A write delivered again
+    counts once. Writes without an id are grouped by themselves, so no task gathers them.
+    """
+    columns = ["write_id", "doc_id", "mid", "uids", "item_ids", "events", "ts"]
+    key = F.when(F.col("doc_id").isNull(), F.col("write_id"))
+    return (writes.groupBy("doc_id", key.alias("own")).agg(F.max(F.struct(*[c for c in columns if c != "doc_id"])).alias("d"))
+            .select(*[F.col(c if c == "doc_id" else f"d.{c}") for c in columns]))
+
+
+def account_orders(alerts: DataFrame, orders: DataFrame) -> DataFrame:
+    """uid, alerts, devices, orders, amount of every account that an alert names."""
+    named = (alerts.select("alert_id", "mid", F.explode("uids").alias("uid")).groupBy("uid")
+             .agg(F.count_distinct("alert_id").alias("alerts"), F.count_distinct("mid").alias("devices")))
+    spent = orders.groupBy(F.col("user_id").alias("uid")).agg(
+        F.count("*").alias("orders"), F.sum("amount").cast("double").alias("amount"))
+    return named.join(spent, "uid", "left").select(
+        "uid", "alerts", "devices", F.coalesce("orders", F.lit(0)).cast("long").alias("orders"), "amount")
+
+
 def burst_devices(events: DataFrame) -> DataFrame:
     """Per (log_date, mid) with 3+ distinct coupon accounts that day: coupon_accounts, clicks."""
     e = events.select("seq", "log_date", "mid", "uid", "evid").dropDuplicates(["seq"])

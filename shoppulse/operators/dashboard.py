@@ -34,18 +34,16 @@ def previous_days(requests: DataFrame) -> DataFrame:
                     previous_day(F.col("req_date")).alias("previous_date"))
 
 
-def totals(requests: DataFrame, dau: DataFrame, new_mid: DataFrame,
-           orders: DataFrame) -> DataFrame:
+def totals(requests: DataFrame, devices: DataFrame, orders: DataFrame) -> DataFrame:
     """Three rows per valid request: position, id, name, value.
 
-    dau and new_mid are per-day tables (log_date, dau) and (log_date, new_mid);
-    the requests are few, so each metric is a left join from them.
+    devices is the per-day table (log_date, dau, new_mid); the requests are few, so
+    metrics are left joins from them.
     """
     req = valid_requests(requests).select("request_id", F.col("req_date").alias("day"))
     amounts = (orders.groupBy(F.col("create_date").alias("day"))
                .agg(F.sum("amount").cast("double").alias("order_amount")))
-    joined = (req.join(dau.withColumnRenamed("log_date", "day"), "day", "left")
-              .join(new_mid.withColumnRenamed("log_date", "day"), "day", "left")
+    joined = (req.join(devices.withColumnRenamed("log_date", "day"), "day", "left")
               .join(amounts, "day", "left"))
     metrics = F.array(*[
         F.struct(F.lit(pos).cast("int").alias("position"), F.lit(mid).alias("id"),

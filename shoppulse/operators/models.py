@@ -101,30 +101,26 @@ def train_and_score(features: DataFrame, labelled: DataFrame, model_path: str |
     return scored.unionByName(_score(full, unlabelled))
 
 
-def hourly_forecast(hourly: DataFrame, days: int = 7) -> DataFrame:
-    """Next day's order amount per hour: the mean of the same hour over the last days.
+def hourly_forecast(hourly: DataFrame, half_life_days: float = 7.0) -> DataFrame:
+    """Next day's order amount per hour: a mean over all days that counts recent ones more.
 
-    hourly: create_date, create_hour, amount. The history ends at the latest valid
-    date; hours without orders on a day count as 0. Columns: forecast_date, hour,
-    forecast_amount, low, high (mean minus and plus one standard deviation, floored
-    at 0) and days_used.
+    hourly: create_date, create_hour, amount. The history ends at the latest valid date; a
+    day's weight halves every ``half_life_days``, and hours without orders count as 0.
+    Columns: forecast_date, hour, forecast_amount, low, high (mean minus and plus one
+    weighted standard deviation, floored at 0) and days_used.
     """
     h = (hourly.withColumn("d", F.try_to_date("create_date", "yyyy-MM-dd"))
          .where(F.col("d").isNotNull() & F.col("create_hour").rlike("^[0-9]{2}$")))
     last = h.select(F.max("d")).scalar()
-    recent = h.where(F.col("d") > F.date_sub(last, days))
-    day_rows = recent.select("d").distinct()
-    grid = day_rows.select("d", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("h")) \
-        .select("d", F.lpad(F.col("h").cast("string"), 2, "0").alias("hour"))
-    actual = recent.groupBy("d", F.col("create_hour").alias("hour")).agg(
-        F.sum("amount").alias("amount"))
-    filled = grid.join(actual, ["d", "hour"], "left").withColumn(
-        "amount", F.coalesce(F.col("amount"), F.lit(0.0)))
-    stats = filled.groupBy("hour").agg(F.avg("amount").alias("mean"),
-                                       F.coalesce(F.stddev_samp("amount"), F.lit(0.0)).alias("sd"),
-                                       F.count("*").alias("days_used"))
+    grid = (h.select("d").distinct().select("d", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("h"))
+            .select("d", F.lpad(F.col("h").cast("string"), 2, "0").alias("hour")))
+    actual = h.groupBy("d", F.col("create_hour").alias("hour")).agg(F.sum("amount").alias("amount"))
+    amount, weight = F.coalesce("amount", F.lit(0.0)), F.pow(F.lit(0.5), F.datediff(last, "d") / half_life_days)
+    filled = grid.join(actual, ["d", "hour"], "left").select("hour", amount.alias("x"), weight.alias("w"))
+    stats = filled.groupBy("hour").agg(
+        (F.sum(F.col("w") * F.col("x")) / F.sum("w")).alias("mean"),
+        (F.sum(F.col("w") * F.col("x") * F.col("x")) / F.sum("w")).alias("square"), F.count("*").alias("days_used"))
+    spread = F.sqrt(F.greatest(F.col("square") - F.col("mean") * F.col("mean"), F.lit(0.0)))
     return stats.select(
-        F.date_add(last, 1).cast("string").alias("forecast_date"), "hour",
-        F.col("mean").alias("forecast_amount"),
-        F.greatest(F.col("mean") - F.col("sd"), F.lit(0.0)).alias("low"),
-        (F.col("mean") + F.col("sd")).alias("high"), "days_used")
+        F.date_add(last, 1).cast("string").alias("forecast_date"), "hour", F.col("mean").alias("forecast_amount"),
+        F.greatest(F.col("mean") - spread, F.lit(0.0)).alias("low"), (F.col("mean") + spread).alias("high"), "days_used")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoppulse.operators import activity as A
 from shoppulse.operators import logs as L
@@ -36,7 +37,7 @@ def dau_seen_set_union(spark: SparkSession, data_dir: str, out: str | None = Non
     """
     sets = A.seen_union(T.dau_seen(spark, data_dir), _launches(spark, data_dir))
     if out:
-        return replace_table(sets, out, cluster_by=["set_key"])
+        return replace_table(sets, out, cluster_by=["set_key", "mid"])
     return sets
 
 
@@ -49,8 +50,10 @@ def dau_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dau_total(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
-    """Distinct devices active on one day (0 when none)."""
-    return A.dau_on(_launches(spark, data_dir), T.dau_seen(spark, data_dir), day)
+    """Distinct devices active on one day (0 when none); only that day's logs are parsed."""
+    use_utc(spark)
+    logs = T.app_logs(spark, data_dir).where(F.to_date("received_at") == F.try_to_date(F.lit(day), "yyyy-MM-dd"))
+    return A.dau_on(L.launches(logs), T.dau_seen(spark, data_dir), day)
 
 
 def new_device_total(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
@@ -63,7 +66,7 @@ def dau_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_devices_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.new_devices_by_day(_launches(spark, data_dir), T.dau_seen(spark, data_dir))
+    return A.daily_devices(_launches(spark, data_dir), T.dau_seen(spark, data_dir)).select("log_date", "new_mid")
 
 
 def dau_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

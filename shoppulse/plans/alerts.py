@@ -100,3 +100,18 @@ def alert_review_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     j = verdicts.join(alerted, "mid", "left")
     return j.groupBy("verdict").agg(F.count("*").alias("devices"),
                                     F.count("alerted").alias("alerted"))
+
+
+def alert_index_compaction(spark: SparkSession, data_dir: str, index_out: str | None = None) -> DataFrame:
+    """The alert index from its many batch folders: one document per id and all without one.
+
+    With index_out it is written there as a new version; the old one stays readable until then.
+    """
+    index = AL.compacted(T.alert_batches(spark, data_dir))
+    return write_version(index, index_out, ["write_id"]) if index_out else index
+
+
+def alerted_account_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the accounts named in coupon-abuse alerts have ordered."""
+    from shoppulse.plans.orders import order_table
+    return AL.account_orders(coupon_alerts(spark, data_dir), order_table(spark, data_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoppulse.operators import devices as DV
 from shoppulse.operators import logs as L
 from shoppulse.operators.graph import connected_components
-from shoppulse.operators.sketches import approx_distinct_by, frequent_items
+from shoppulse.operators.sketches import frequent_items
 from shoppulse.plans.logs import device_logs
 from shoppulse.session import use_utc
 from shoppulse.sources import tables as T
@@ -51,7 +51,8 @@ def top_coupon_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
 def approx_coupon_accounts_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = _events(spark, data_dir, [], dedup=False)
     coupons = ev.where((F.col("evid") == "coupon") & F.col("uid").isNotNull())
-    return approx_distinct_by(coupons, ["mid"], "uid", "accounts_estimate")
+    # Devices have few accounts, so exact counts cost less than a sketch for each.
+    return coupons.groupBy("mid").agg(F.count_distinct("uid").cast("double").alias("accounts_estimate"))
 
 
 def approx_top_items(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:

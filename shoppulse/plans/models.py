@@ -23,7 +23,7 @@ def abuse_device_classifier(spark: SparkSession, data_dir: str,
     return M.train_and_score(feats, lab, path)
 
 
-def hourly_revenue_forecast(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+def hourly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour of the day after the order history ends: forecast amount and a band."""
     hourly = R.hourly(order_table(spark, data_dir))
-    return M.hourly_forecast(hourly, days)
+    return M.hourly_forecast(hourly)

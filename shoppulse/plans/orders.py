@@ -96,12 +96,27 @@ def user_registrations_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.user_registrations(_changes(spark, data_dir))
 
 
-def order_amount_total(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return R.amount_on(order_table(spark, data_dir), day)
+def _orders_of(spark: SparkSession, data_dir: str, day: str, table: str | None) -> DataFrame:
+    """Orders that hold the day's: only its partition of the stored order table, when there is one.
+
+    table is the folder that order intake writes, as a batch or as a stream. Without it the
+    order table is rebuilt from the change feed.
+    """
+    if table is None:
+        return order_table(spark, data_dir)
+    stored = spark.read.option("basePath", table).parquet(table).where(F.col("create_date") == day)
+    stored = stored.withColumn("create_date", F.col("create_date").cast("string")).drop("batch_id")
+    return O.latest_per_id(stored) if "seq" in stored.columns else stored
+
+
+def order_amount_total(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY,
+                       table: str | None = None) -> DataFrame:
+    return R.amount_on(_orders_of(spark, data_dir, day, table), day)
 
 
-def order_amount_by_hour(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return R.amount_by_hour_on(order_table(spark, data_dir), day)
+def order_amount_by_hour(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY,
+                         table: str | None = None) -> DataFrame:
+    return R.amount_by_hour_on(_orders_of(spark, data_dir, day, table), day)
 
 
 def hourly_revenue_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,8 +139,9 @@ def top_buyers_by_amount(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     return R.top_buyers(order_table(spark, data_dir), k)
 
 
-def orders_for_date(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return R.for_date(order_table(spark, data_dir), day)
+def orders_for_date(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY,
+                    table: str | None = None) -> DataFrame:
+    return R.for_date(_orders_of(spark, data_dir, day, table), day)
 
 
 def approx_order_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

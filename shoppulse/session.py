@@ -84,6 +84,5 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Set the checkpoint folder only when the session has none (local runs and tests)."""
     sc = spark.sparkContext
     if not sc.getCheckpointDir() and not sc.getConf().get("spark.checkpoint.dir", None):
-        os.makedirs(fallback, exist_ok=True)
         sc.setCheckpointDir(fallback)
     return shared_dir(spark)

@@ -12,6 +12,7 @@ APP_LOGS = "app_logs"
 DB_CHANGES = "db_changes"
 DAU_SEEN = "dau_seen"
 ALERT_DOCS = "alert_docs"
+ALERT_BATCHES = "alert_batches"
 DEVICE_REVIEWS = "device_reviews"
 DASHBOARD_REQUESTS = "dashboard_requests"
 
@@ -61,3 +62,8 @@ def device_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard questions: request_id, metric_id, req_date, asked_at."""
     return read_table(spark, data_dir, DASHBOARD_REQUESTS)
+
+
+def alert_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert documents as the live alert job wrote them, write by write."""
+    return read_table(spark, data_dir, ALERT_BATCHES)

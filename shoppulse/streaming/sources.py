@@ -4,6 +4,7 @@ Kafka connector on the classpath the same jobs read topics instead."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 APP_LOG_SCHEMA = "seq BIGINT, received_at TIMESTAMP, value STRING"
 CHANGE_SCHEMA = ("seq BIGINT, database_name STRING, table_name STRING, entry_type STRING, "
@@ -29,9 +30,24 @@ def change_files(spark: SparkSession, folder: str, files_per_trigger: int | None
     return landed_files(spark, folder, CHANGE_SCHEMA, files_per_trigger)
 
 
-def kafka_topic(spark: SparkSession, servers: str, topic: str,
-                starting: str = "latest") -> DataFrame:
-    """value strings of one topic (needs the Kafka connector; not bundled here)."""
+def kafka_records(spark: SparkSession, servers: str, topic: str, starting: str = "latest") -> DataFrame:
+    """The records of one topic (needs Spark's Kafka connector on the classpath)."""
     return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-            .option("subscribe", topic).option("startingOffsets", starting).load()
-            .selectExpr("CAST(value AS STRING) AS value", "partition", "offset"))
+            .option("subscribe", topic).option("startingOffsets", starting).load())
+
+
+def logs_from_records(records: DataFrame) -> DataFrame:
+    """Kafka records as app logs: seq, received_at, value.
+
+    seq joins partition and offset, so it names a record for good and orders a partition's
+    records; received_at is the record's own time.
+    """
+    place = F.shiftleft(F.col("partition").cast("long"), 48) + F.col("offset")
+    return records.select(place.alias("seq"), F.col("timestamp").alias("received_at"),
+                          F.col("value").cast("string").alias("value"))
+
+
+def publish(routed: DataFrame, servers: str) -> None:
+    """Send rows (topic, value) to their Kafka topics; for use on each micro-batch."""
+    (routed.select("topic", F.col("value").cast("string").alias("value")).write.format("kafka")
+     .option("kafka.bootstrap.servers", servers).save())
