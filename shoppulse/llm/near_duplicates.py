@@ -42,6 +42,8 @@ def linked(common: int, a: int, b: int) -> bool:
 class PrefixTree:
     """Sets of ranks, stored along shared prefixes; a node holds a run of ranks."""
 
+    # A node is (run, last rank, depth, sets that end here, children, largest set below).
+
     def __init__(self, sets: list[list[int]]) -> None:
         """sets: each sorted ascending, without repeats."""
         order = sorted(range(len(sets)), key=lambda k: sets[k])
@@ -57,9 +59,8 @@ class PrefixTree:
             while low < high and len(sets[order[low]]) == end:
                 ends.append(order[low])
                 low += 1
-            sizes = [len(sets[k]) for k in order[low:high]] + [end] * len(ends)
-            node = (frozenset(first[depth:end]), first[end - 1] if end else -1, end, ends, [],
-                    min(sizes), max(sizes))
+            most = max((len(sets[k]) for k in order[low:high]), default=end)
+            node = (frozenset(first[depth:end]), first[end - 1] if end else -1, end, ends, [], most)
             if parent is None:
                 self.root = node
             else:
@@ -75,13 +76,12 @@ class PrefixTree:
         size, members = len(probe), frozenset(probe)
         walk = [(self.root, 0)] if self.root else []
         while walk:
-            (run, last, depth, ends, children, least, most), common = walk.pop()
+            (run, last, depth, ends, children, most), common = walk.pop()
             common += len(run & members)
             left = size - bisect_right(probe, last)
-            # At best all further n-grams of a stored set are shared, or all that the probe has left.
-            reach = min(common + most - depth, size)
-            if (not linked(reach, size, reach - common + depth)
-                    or not linked(common + left, size, max(least, common + left))):
+            # At best, all that a stored set or the probe has left is shared.
+            reach = common + min(most - depth, left)
+            if not linked(reach, size, reach - common + depth):
                 continue
             for k in ends:
                 if linked(common, size, depth):
@@ -107,10 +107,14 @@ def join_sets(ids: list[int], labels: list[int], sides: list[int], sets: list[np
         return x
 
     two = len(set(sides)) > 1
+    # In one block, the set with the most common n-grams walks first. Sets connected to it need
+    # no walk of their own: what they link to is either connected too or finds them itself.
+    usual = [counts[np.searchsorted(values, s)].mean() if len(s) else 0 for s in sets]
+    hub = int(np.argmax(usual))
     stored = [k for k in range(len(ids)) if not two or sides[k] == 1]
     tree, links = PrefixTree([ranked[k] for k in stored]), []
-    for k in range(len(ids)):
-        if two and sides[k] == 1:
+    for k in [hub, *range(hub), *range(hub + 1, len(ids))]:
+        if sides[k] == 1 if two else k != hub and find(labels[k]) == find(labels[hub]):
             continue
         for other in tree.partners(ranked[k]):
             a, b = find(labels[k]), find(labels[stored[other]])
