@@ -16,7 +16,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.llm.shingles import shingle_sets, slices
@@ -106,7 +106,7 @@ def join_sets(ids: list[int], labels: list[int], sides: list[int], sets: list[np
             x = root[x]
         return x
 
-    two = len(set(sides)) > 1
+    two = 1 in sides
     # In one block, the set with the most common n-grams walks first. Sets connected to it need
     # no walk of their own: what they link to is either connected too or finds them itself.
     usual = [counts[np.searchsorted(values, s)].mean() if len(s) else 0 for s in sets]
@@ -172,38 +172,67 @@ def _shared_by_two(postings: DataFrame) -> DataFrame:
     return postings.join(counts, "gram")
 
 
+def _links(group: pd.DataFrame) -> pd.DataFrame:
+    links = join_sets(*(group[c].tolist() for c in ("id", "label", "side", "grams")))
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Add to the members (family, id, n, grams) of families of two or more their block and the number of blocks."""
+    size = members.groupBy("family").agg(F.sum("n").alias("total"), F.count("id").alias("members"))
+    return (members.join(size.where(F.col("members") > 1), "family")
+            .withColumn("blocks", F.ceil(F.col("total") / BLOCK_NGRAMS).cast("long"))
+            .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+            .select("family", "id", "n", "grams", "blocks", "block"))
+
+
+def _join_within(dealt: DataFrame) -> DataFrame:
+    """Links inside each block."""
+    return (dealt.select("family", "block", "id", F.col("id").alias("label"), F.lit(0).alias("side"), "grams")
+            .groupBy("family", "block").applyInPandas(_links, "a long, b long").checkpoint())
+
+
 def _candidate_links(families: DataFrame) -> DataFrame:
     """Links among the members (family, id, n, grams) of each family, enough to connect them.
 
-    A family is dealt into blocks by hash. Blocks are joined on their own, then every two
-    blocks that are not connected throughout.
+    A family is dealt into blocks by hash, and blocks are joined on their own. The best linked
+    set of every group found so far then stands for it, which connects most groups across
+    blocks. Only sets outside the family's largest group are compared with all blocks, so a
+    large family of copies costs one pass over its sets.
     """
-    size = families.groupBy("family").agg(F.sum("n").alias("total"), F.count("id").alias("members"))
-    blocks = F.ceil(F.col("total") / BLOCK_NGRAMS).cast("long")
-    dealt = (families.join(size.where(F.col("members") > 1), "family").withColumn("blocks", blocks)
-             .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks"))))
-
-    def join(group: pd.DataFrame) -> pd.DataFrame:
-        links = join_sets(*(group[c].tolist() for c in ("id", "label", "side", "grams")))
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
-
-    within = (dealt.select("family", "block", "id", F.col("id").alias("label"), F.lit(0).alias("side"), "grams")
-              .groupBy("family", "block").applyInPandas(join, "a long, b long").checkpoint())
+    dealt = _in_blocks(families)
+    links = _join_within(dealt)
     several = dealt.where(F.col("blocks") > 1)
     if not several.take(1):
-        return within
-    labels = connected_components(several.select(F.col("id").alias("node")), within)
-    several = several.join(labels.select(F.col("node").alias("id"), F.col("component").alias("label")), "id")
-    open_families = several.groupBy("family").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-    several = several.join(open_families.where(F.col("low") < F.col("high")), "family", "left_semi")
-    tiles = (several.select("family", "id", "label", "grams", "block",
-                            F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
-             .where(F.col("block") != F.col("other"))
-             .select("family", "id", "label", "grams", F.least("block", "other").alias("low"),
-                     F.greatest("block", "other").alias("high"),
-                     (F.col("block") > F.col("other")).cast("int").alias("side")))
-    across = tiles.groupBy("family", "low", "high").applyInPandas(join, "a long, b long").checkpoint()
-    return within.unionByName(across)
+        return links
+    nodes = several.select(F.col("id").alias("node"))
+    groups = connected_components(nodes, links).where(F.col("size") > 1)
+    degrees = links.groupBy("a").agg(F.count("*").alias("degree"))
+    centres = (groups.join(degrees, F.col("node") == F.col("a"))
+               .groupBy("component").agg(F.max_by("node", F.struct("degree", "node")).alias("id")).select("id"))
+    links = links.unionByName(_join_within(_in_blocks(
+        several.select("family", "id", "n", "grams").join(centres, "id", "left_semi"))))
+
+    labels = connected_components(nodes, links).select(F.col("node").alias("id"), F.col("component").alias("label"))
+    labelled = several.join(labels, "id")
+    weights = labelled.groupBy("family", "label").agg(F.sum("n").alias("weight"))
+    largest = (weights.groupBy("family")
+               .agg(F.max_by("label", F.struct("weight", "label")).alias("largest"),
+                    F.ceil((F.sum("weight") - F.max("weight")) / BLOCK_NGRAMS).cast("long").alias("open_blocks"))
+               .where(F.col("open_blocks") > 0))
+    labelled = labelled.join(largest, "family")
+    columns = ["family", "id", "label", "grams"]
+
+    def every(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+
+    left_over = labelled.where(F.col("label") != F.col("largest")).select(
+        *columns, F.lit(0).alias("side"), F.pmod(F.xxhash64("id"), F.col("open_blocks")).alias("open_block"),
+        every("blocks").alias("block"))
+    stored = labelled.select(*columns, F.lit(1).alias("side"), every("open_blocks").alias("open_block"), "block")
+    across = (left_over.unionByName(stored).groupBy("family", "open_block", "block")
+              .applyInPandas(_links, "a long, b long").checkpoint())
+    return links.unionByName(across)
 
 
 def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -36,6 +36,11 @@ def texts():
 
 def test_near_duplicates_equal_comparing_all_pairs(spark, texts, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_NGRAMS", 500)
+    rng = random.Random(9)
+    long = sentence(rng, 90).split()
+    family = [" ".join("edit" if k in edits else w for k, w in enumerate(long))
+              for edits in (set(rng.sample(range(90), rng.choice([0, 1, 2, 3, 4]))) for _ in range(60))]
+    texts = texts + family
     sets = []
     for text in texts:
         w = (text or "").lower().split()
