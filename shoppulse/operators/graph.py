@@ -11,8 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """node, component (smallest node of its component), size.
+    """node, component (smallest node of its component), size; see ``component_labels``."""
+    labels = component_labels(nodes, edges)
+    # Stored sizes let Spark split the join where one component holds most nodes.
+    sizes = labels.groupBy("component").agg(F.count("*").alias("size")).checkpoint()
+    return labels.join(sizes, "component").select("node", "component", "size")
+
+
+def component_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """node, component (smallest node of its component).
 
     nodes: one column ``node``; edges: ``a``, ``b`` (undirected; ends missing from nodes
     are added). Labels start as the node itself. Each round every node takes the smallest
@@ -43,8 +52,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         labels = step.select("node", "label")
         if changed == 0:
             break
-    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
+    return labels.select("node", F.col("label").alias("component"))
 
 
 def resolve_roots(links: DataFrame) -> DataFrame:
