@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.llm.shingles import shingle_sets, slices
-from shoppulse.operators.graph import connected_components
+from shoppulse.operators.graph import component_labels
 from shoppulse.session import job_dir, ship_package
 
 #: Sets link if their intersection is at least this percentage of their union.
@@ -206,14 +206,14 @@ def _candidate_links(families: DataFrame) -> DataFrame:
     if not several.take(1):
         return links
     nodes = several.select(F.col("id").alias("node"))
-    groups = connected_components(nodes, links).where(F.col("size") > 1)
+    groups = component_labels(nodes, links)
     degrees = links.groupBy("a").agg(F.count("*").alias("degree"))
     centres = (groups.join(degrees, F.col("node") == F.col("a"))
                .groupBy("component").agg(F.max_by("node", F.struct("degree", "node")).alias("id")).select("id"))
     links = links.unionByName(_join_within(_in_blocks(
         several.select("family", "id", "n", "grams").join(centres, "id", "left_semi"))))
 
-    labels = connected_components(nodes, links).select(F.col("node").alias("id"), F.col("component").alias("label"))
+    labels = component_labels(nodes, links).select(F.col("node").alias("id"), F.col("component").alias("label"))
     labelled = several.join(labels, "id")
     weights = labelled.groupBy("family", "label").agg(F.sum("n").alias("weight"))
     largest = (weights.groupBy("family")
@@ -274,11 +274,11 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
                    .where(F.col("place") <= F.col("prefix")).select("gram", "id"), "heads")
     centres = heads.groupBy("gram").agg(F.min("id").alias("b"))
     near = heads.join(centres, "gram").select(F.col("id").alias("a"), "b").distinct()
-    families = connected_components(near.select(F.col("a").alias("node")), near)
+    families = component_labels(near.select(F.col("a").alias("node")), near)
     members = (sets.join(families.select(F.col("node").alias("id"), F.col("component").alias("family")), "id")
                .select("family", "id", "n", "grams"))
     links = _candidate_links(members)
-    joined = connected_components(links.select(F.col("a").alias("node")), links)
+    joined = component_labels(links.select(F.col("a").alias("node")), links)
 
     groups = (filled.groupBy("print").agg(F.min("id").alias("id"))
               .join(joined.select(F.col("node").alias("id"), "component"), "id", "left")
