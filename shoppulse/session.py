@@ -59,6 +59,10 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{base}/shoppulse/{job}/{uuid.uuid4().hex}"
 
 
+#: Bytes of rows that a Python worker gets at a time. Texts and pages can be long, and a
+#: worker needs several times this much memory.
+BATCH_BYTES = 16 << 20
+
 _SHIPPED: set[str] = set()
 
 
@@ -66,8 +70,9 @@ def ship_package(spark: SparkSession) -> None:
     """Send this package to the session's Python workers, once per application.
 
     Jobs with Python functions call it, so that workers need no copy of the package and
-    no search path of their own.
+    no search path of their own. It also bounds the session's Arrow batches by size.
     """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
