@@ -42,7 +42,7 @@ SCRIPT_STARTS = {
 SCRIPTS = sorted(set(SCRIPT_STARTS.values()))
 
 _BUCKETS = 1 << 16
-_LIMIT = 1 << 19
+_LIMIT = 1 << 17
 
 
 @cache
@@ -218,7 +218,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
         model = shared.value
         names = np.array([*model.languages, UNDETERMINED], dtype=object)
         found, scores = [], []
-        for _, piece in _pieces(texts.fillna("").tolist(), 8 * _LIMIT):
+        for _, piece in _pieces(texts.fillna("").tolist(), 16 * _LIMIT):
             words, path = label_words(model, piece, penalty)
             shape = (len(piece), len(model.languages))
             cell = words.owner * shape[1] + path
