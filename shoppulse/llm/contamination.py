@@ -1,9 +1,10 @@
 """Benchmark contamination: training passages that copy, edit or paraphrase test items.
 
 Word n-grams of the test items are looked up in every document while it is read. Where a
-document holds some, the passage around them is cut out, and how many documents hold each
-n-gram decides which of them are rare. Passages with a rare n-gram of the item are aligned
-with it word by word (Smith-Waterman), which tolerates changed, added and lost words.
+document holds some, the passage around them is cut out and aligned with the item word by
+word (Smith-Waterman), which tolerates changed, added and lost words. Only passages that
+hold too few of the item's words to reach the threshold are spared the alignment, so what
+other documents hold never decides about a passage.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoppulse.llm.shingles import ngram_hashes, slices, word_hashes
 from shoppulse.session import ship_package
@@ -63,7 +65,7 @@ def _item_blocks(items: pd.DataFrame, key: str, text: str) -> Iterator[dict]:
 
 
 def _passages(block: dict, ids: list, texts: list[bytes]) -> Iterator[tuple]:
-    """Passages of the texts around the seeds of one item: text, item, place, words, seeds."""
+    """Passages of the texts around the seeds of one item: text, item's place in the block, first word, words."""
     words, owner, _, _ = word_hashes(texts)
     grams, first = ngram_hashes(words, owner, SEED_WORDS)
     maybe = np.zeros(1 << 20, dtype=bool)
@@ -75,8 +77,8 @@ def _passages(block: dict, ids: list, texts: list[bytes]) -> Iterator[tuple]:
     hit, low, times = hit[times > 0], low[times > 0], times[times > 0]
     seed = np.repeat(low, times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
     hit = np.repeat(hit, times)
-    found = pd.DataFrame({"text": owner[first[hit]], "item": block["owner"][seed], "word": first[hit],
-                          "seed": grams[hit]}).sort_values(["text", "item", "word"])
+    found = pd.DataFrame({"text": owner[first[hit]], "item": block["owner"][seed],
+                          "word": first[hit]}).sort_values(["text", "item", "word"])
     if found.empty:
         return
     reach = block["counts"][found["item"]]
@@ -87,8 +89,20 @@ def _passages(block: dict, ids: list, texts: list[bytes]) -> Iterator[tuple]:
         margin = int(block["counts"][item])
         start = max(word.iloc[0] - margin, begins[text - 1] if text else 0)
         end = min(word.iloc[-1] + SEED_WORDS + margin, begins[text])
-        yield (ids[text], block["keys"][item], int(start - (begins[text - 1] if text else 0)),
-               words[start:end].tobytes(), np.unique(run["seed"].to_numpy()).astype(np.int64).tolist())
+        yield ids[text], item, int(start - (begins[text - 1] if text else 0)), words[start:end]
+
+
+def _leaks(block: dict, ids: list, texts: list[bytes], threshold: float) -> Iterator[tuple]:
+    """Passages that score at least the threshold: text, item, score, first word, end."""
+    for text, item, start, passage in _passages(block, ids, texts):
+        end, count = block["ends"][item], block["counts"][item]
+        words = block["words"][end - count:end]
+        if np.isin(words, passage).sum() / count < threshold:
+            continue  # even with all shared words in line, the score stays below the threshold
+        value, first, last = align(words, passage)
+        score = value / (MATCH * count)
+        if score >= threshold:
+            yield text, block["keys"][item], score, start + first, start + last
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -98,44 +112,19 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     One row per document and item, for the passage that scores highest; ``score`` is the
     alignment score as a share of the item's own length. Null and empty texts on either
     side, and items of fewer than SEED_WORDS words, match nothing; repeated items match
-    each on their own. An item's rare seeds are the half of its found seeds that the fewest
-    documents hold, with ties, so common phrases alone never start an alignment.
+    each on their own. Every passage that shares SEED_WORDS words in a row with an item is
+    judged by itself.
     """
     spark = documents.sparkSession
     ship_package(spark)
     doc_kind = documents.schema[key].dataType.simpleString()
     item_kind = benchmark.schema[item_key].dataType.simpleString()
     items = benchmark.where(F.col(item_text).isNotNull()).select(item_key, item_text)
-    columns = (f"doc {doc_kind}, item {item_kind}, start long, passage binary, seeds array<long>")
-    found = None
+    scored = spark.createDataFrame([], f"`{key}` {doc_kind}, `{item_key}` {item_kind}, score double, "
+                                       "first_word long, end_word long")
     for block in _item_blocks(_in_order(items, item_key), item_key, item_text):
-        found_here = _scan(documents.select(key, text), spark.sparkContext.broadcast(block), columns)
-        found = found_here if found is None else found.unionByName(found_here)
-    empty = spark.createDataFrame([], f"`{key}` {doc_kind}, `{item_key}` {item_kind}, score double, "
-                                      "first_word long, end_word long")
-    if found is None:
-        return empty
-    found = found.checkpoint()
-    held = found.select("doc", "item", F.explode("seeds").alias("seed"))
-    spread = held.groupBy("item", "seed").agg(F.count("doc").alias("docs"))
-    usual = spread.groupBy("item").agg(F.percentile("docs", F.lit(0.5)).alias("usual"))
-    rare = spread.join(usual, "item").where(F.col("docs") <= F.col("usual")).select("item", "seed")
-    seeded = held.join(rare, ["item", "seed"], "left_semi").select("doc", "item").distinct()
-    passages = (found.join(seeded, ["doc", "item"], "left_semi")
-                .join(_item_words(items, item_key, item_text), "item"))
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc, item, start, passage, words in zip(*(batch[c] for c in (
-                    "doc", "item", "start", "passage", "words"))):
-                words = np.frombuffer(words, dtype=np.uint64)
-                value, first, end = align(words, np.frombuffer(passage, dtype=np.uint64))
-                rows.append((doc, item, value / (MATCH * len(words)), start + first, start + end))
-            yield pd.DataFrame(rows, columns=[key, item_key, "score", "first_word", "end_word"])
-
-    scored = (passages.select("doc", "item", "start", "passage", "words").mapInPandas(score, empty.schema)
-              .where(F.col("score") >= threshold))
+        scored = scored.unionByName(
+            _scan(documents.select(key, text), spark.sparkContext.broadcast(block), scored.schema, threshold))
     return (scored.groupBy(key, item_key)
             .agg(F.max(F.struct("score", -F.col("first_word"), F.col("end_word"))).alias("top"))
             .select(key, item_key, "top.score", (-F.col("top.col2")).alias("first_word"), "top.end_word"))
@@ -146,21 +135,13 @@ def _in_order(items: DataFrame, key: str) -> pd.DataFrame:
     return items.toPandas().sort_values(key, kind="stable").reset_index(drop=True)
 
 
-def _item_words(items: DataFrame, key: str, text: str) -> DataFrame:
-    """Each item's word hashes."""
-    hashed = F.pandas_udf(lambda s: s.map(
-        lambda t: word_hashes([t.encode("utf-8", "surrogatepass")])[0].tobytes()), "binary")
-    return items.select(F.col(key).alias("item"), hashed(F.col(text)).alias("words")).distinct()
-
-
-def _scan(documents: DataFrame, block, columns: str) -> DataFrame:
-    def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = ["doc", "item", "start", "passage", "seeds"]
+def _scan(documents: DataFrame, block, columns: StructType, threshold: float) -> DataFrame:
+    def leaks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for ids, texts in slices(zip(batch.iloc[:, 0].tolist(), batch.iloc[:, 1].tolist())):
-                yield pd.DataFrame(list(_passages(block.value, ids, texts)), columns=names)
+                yield pd.DataFrame(list(_leaks(block.value, ids, texts, threshold)), columns=columns.names)
 
-    return documents.mapInPandas(passages, columns)
+    return documents.mapInPandas(leaks, columns)
 
 
 def drop_contaminated(documents: DataFrame, leaks: DataFrame, key: str = "doc_id") -> DataFrame:

@@ -113,6 +113,15 @@ def test_leaks_found_through_edits(spark):
     assert {r["doc_id"]: (r["first_word"], r["end_word"]) for r in leaks}[1] == (90, 120)
 
 
+def test_edited_copies_are_found_beside_verbatim_ones(spark):
+    item = sentence(random.Random(6), 30)
+    edited = " ".join("other" if k in (6, 12, 18, 24) else w for k, w in enumerate(item.split()))
+    docs = [(0, item), *[(k, f"{k} {edited}") for k in range(1, 4)], (9, " ".join(item.split()[:5]))]
+    leaks = contamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                     spark.createDataFrame([(5, item)], "item_id long, text string")).collect()
+    assert {r["doc_id"]: round(r["score"], 6) for r in leaks} == {0: 1.0, 1: 0.8, 2: 0.8, 3: 0.8}
+
+
 def test_apportionment_equals_handing_out_seats_one_by_one(spark):
     votes = {"a": 530.0, "b": 240.0, "c": 160.0, "d": 70.0, None: 70.0, "z": 0.0}
     won = dict.fromkeys(votes, 0)
