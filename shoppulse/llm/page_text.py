@@ -6,13 +6,16 @@ class; classes that span most pages make up the template, nested by their paths.
 between template elements fills slots. The template's main slot is found by following, from
 the page's root, the element that holds most of the text that is not links and not the same
 on every page. What lies there is the article; parts that are navigation, forms, notices,
-adverts or comments by their element or class are left out.
+adverts or comments by their element or class are left out. A class only counts against an
+element that does not hold most of its page's text, as wrappers are often named after a part.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pandas as pd
@@ -35,6 +38,12 @@ comments consent cookie cookies disclaimer discussion disqus footer form header
 navbar navigation newsletter notice notices notification pagination popup promo promotion related replies
 respond search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar
 widget""".split())
+#: Those of them that mark what readers wrote, which can be longer than the article.
+REPLY_WORDS = frozenset("comment comments discussion disqus replies respond".split())
+#: Words that make a header the article's own.
+ARTICLE_WORDS = frozenset("article content entry post story".split())
+#: Elements that no class, id or role marks as outside.
+HOLDERS = frozenset("html body main article".split())
 #: Elements that an opening tag of the same kind ends. Any element but inline ones ends a paragraph.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 #: Share of a host's pages a template class has to span.
@@ -49,6 +58,8 @@ _TOKEN = re.compile(
     r"|<[!?][^>]*>|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Names that only say whether a page has a part, such as with-sidebar.
+_HAVING = re.compile(r"(?<![a-z])(?:has|with|without|no)[-_][\w-]+", re.I)
 
 
 def _names(rest: str) -> str:
@@ -57,8 +68,60 @@ def _names(rest: str) -> str:
     return re.sub(r"\d+", "", found)
 
 
+@lru_cache(1 << 16)
+def _outside_words(marks: str) -> frozenset[str]:
+    """Words in an element's names that mark it as no part of the article."""
+    words = {w.lower() for w in _WORD.findall(_HAVING.sub("", marks))}
+    return OUTSIDE_WORDS & words - ({"header"} if words & ARTICLE_WORDS else set())
+
+
+def _elements(role: str) -> list[str]:
+    return [step.partition(".")[0] for step in role.split("/")]
+
+
+@lru_cache(1 << 16)
+def marked_steps(role: str) -> dict[str, frozenset[str]]:
+    """Paths of a role's elements that are marked as outside by name, with the words that do."""
+    found, path, in_article = {}, "", False
+    for step in role.split("/")[1:]:
+        name, _, marks = step.partition(".")
+        path = f"{path}/{step}"
+        words = _outside_words(marks) - ({"header"} if in_article else set())
+        if words and name not in HOLDERS:
+            found[path] = words
+        in_article = in_article or name in ("article", "main")
+    return found
+
+
+def article_blocks(html: str) -> list[tuple[str, str, bool]]:
+    """Blocks that can belong to an article: role path, text, and whether it is all links.
+
+    An element marked as outside by name counts as a wrapper of the article if it holds most
+    of the page's text, with paragraphs or a title in it, and no article lies elsewhere.
+    """
+    found = [(role, text, link) for role, text, outside, link in blocks(html) if not outside]
+    if not any(marked_steps(role) for role, _, _ in found):
+        return found
+    titled = {path for role, _, _ in found for path in marked_steps(role)
+              if not {"h1", "main"}.isdisjoint(_elements(role[len(path):]))}
+    found = [b for b in found if all(path in titled or REPLY_WORDS.isdisjoint(words)
+                                     for path, words in marked_steps(b[0]).items())]
+    elsewhere = any(not marked_steps(role) and not {"article", "main"}.isdisjoint(_elements(role)) for role, _, _ in found)
+    total, held, wrappers = 0, Counter(), set()
+    for role, text, link in found:
+        size = 0 if link else len(text)
+        total += size
+        for path in marked_steps(role):
+            held[path] += size
+            if (not {"h1", "main", "article", "p"}.isdisjoint(_elements(role[len(path):]))
+                    and not (elsewhere and {"article", "main"}.isdisjoint(_elements(path)))):
+                wrappers.add(path)
+    wrappers = {path for path in wrappers if held[path] >= MAIN_SHARE * total}
+    return [b for b in found if wrappers.issuperset(marked_steps(b[0]))]
+
+
 def blocks(html: str) -> Iterator[tuple[str, str, bool, bool]]:
-    """Text blocks of a page: role path, text, whether it lies outside articles, and is all links.
+    """Text blocks of a page: role path, text, whether its elements never hold articles, and is all links.
 
     Text is decoded and its white space made single spaces; empty blocks are left out. End
     tags without a start are ignored, and missing ones are made up for by an outer end.
@@ -90,7 +153,7 @@ def blocks(html: str) -> Iterator[tuple[str, str, bool, bool]]:
             in_link = not token["end"]
             continue
         marks = _names(token["rest"]) if not token["end"] else ""
-        marked = bool(marks) and not OUTSIDE_WORDS.isdisjoint(w.lower() for w in _WORD.findall(marks))
+        marked = bool(marks) and bool(_outside_words(marks))
         if name in INLINE and not marked and not (token["end"] and name in names):
             continue
         yield from flush()
@@ -107,8 +170,9 @@ def blocks(html: str) -> Iterator[tuple[str, str, bool, bool]]:
                 names.pop()
                 stack.pop()
             inside_article = any(n in ("article", "main") for n in names)
-            path = f"{stack[-1][0]}/{name}" + (f".{marks.replace(' ', '.').replace('/', '')}" if marks else "")
-            out = stack[-1][1] or name in OUTSIDE or marked or name == "header" and not inside_article
+            path = f"{stack[-1][0]}/{name}" + (f".{marks.replace(' ', '.').replace('/', '.')}" if marks else "")
+            own = inside_article or not ARTICLE_WORDS.isdisjoint(w.lower() for w in _WORD.findall(marks))
+            out = stack[-1][1] or name in OUTSIDE or name == "header" and not own
             names.append(name)
             stack.append((path, out))
         path, outside = stack[-1]
@@ -124,12 +188,11 @@ def page_roles(pages: DataFrame, key: str, html: str) -> DataFrame:
             rows = []
             for host, page, body in zip(batch["host"], batch[key], batch[html].fillna("")):
                 found: dict[str, list] = {}
-                for role, text, outside, link in blocks(body):
-                    if not outside:
-                        seen = found.setdefault(role, [0, 0, 0])
-                        seen[0] += 1
-                        seen[1] += 0 if link else len(text)
-                        seen[2] = (seen[2] * 31 + sum(text.encode("utf-8", "surrogatepass")) * 7 + len(text)) % (1 << 31)
+                for role, text, link in article_blocks(body):
+                    seen = found.setdefault(role, [0, 0, 0])
+                    seen[0] += 1
+                    seen[1] += 0 if link else len(text)
+                    seen[2] = (seen[2] * 31 + sum(text.encode("utf-8", "surrogatepass")) * 7 + len(text)) % (1 << 31)
                 rows += [(host, page, role, *seen) for role, seen in found.items()]
             yield pd.DataFrame(rows, columns=["host", "id", "role", "times", "chars", "print"])
 
@@ -192,8 +255,8 @@ def deduce_templates(pages: DataFrame, key: str = "page_id", html: str = "html")
 def article_text(html: str, main: str, fixed: set[str]) -> str:
     """Text of the main slot; on a page without that slot, of all that is not left out."""
     inside, anywhere = [], []
-    for role, text, outside, _ in blocks(html):
-        if not outside and role not in fixed:
+    for role, text, _ in article_blocks(html):
+        if role not in fixed:
             anywhere.append(text)
             if role == main or role.startswith((main + "/", main + ".")):
                 inside.append(text)

@@ -85,6 +85,22 @@ def test_article_without_template(spark):
     assert found[8] == "" and found[9] == "only"
 
 
+def page_texts(spark, pages):
+    rows = [(k, "http://site.example/x", page) for k, page in enumerate(pages)]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r["text"] for r in sorted(found, key=lambda r: r["page_id"])]
+
+
+def test_wrappers_named_after_a_part_keep_the_article(spark):
+    article = "<div class='article-header'><h1>Head {0}</h1></div><p>Text {0} of a page</p><div class='share'>Send {0}</div>"
+    replies = "<div id='comments'><p>A much longer reply {0} by a reader of the page, and more of it</p></div>"
+    wrapped = [f"<body class='has-sidebar'>{article}{replies}</body>",
+               f"<body><div class='content with-sidebar'>{article}</div><div class='sidebar'>Side {{0}}</div></body>",
+               f"<body><div class='sidebar-layout'>{article}{replies}</div><div class='ad'>Buy {{0}}</div></body>"]
+    for page in wrapped:
+        assert page_texts(spark, [page.format(k) for k in range(4)]) == [f"Head {k} Text {k} of a page" for k in range(4)]
+
+
 def test_top_k_equals_full_sort(spark):
     rng = random.Random(1)
     rows = [(k, [rng.randrange(-9, 9) for _ in range(40)]) for k in range(300)] + [(k, [1] * 40) for k in range(300, 330)]
