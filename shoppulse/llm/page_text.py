@@ -4,8 +4,8 @@ Every page is a sequence of roles: elements with the path and class that lead to
 that occur equally often on each page of a host have equal occurrence vectors and form a
 class; classes that span most pages make up the template, nested by their paths. The text
 between template elements fills slots. The template's main slot is found by following, from
-the page's root, the element that holds most of the text that is not links and not the same
-on every page. What lies there is the article; parts that are navigation, forms, notices,
+the page's root, the element that holds all text that is not links and not the same on every
+page; within an article it is the whole article. What lies there is the article; parts that are navigation, forms, notices,
 adverts or comments by their element or class are left out. A class only counts against an
 element that does not hold most of its page's text, as wrappers are often named after a part.
 """
@@ -48,7 +48,7 @@ HOLDERS = frozenset("html body main article".split())
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 #: Share of a host's pages a template class has to span.
 TEMPLATE_PAGES = 0.5
-#: An element is followed into the one child that holds at least this share of its text.
+#: An element named after a page part is a wrapper if it holds at least this share of the page's text.
 MAIN_SHARE = 0.6
 #: Text that all pages of a host share is part of its template up to this share of all text.
 FIXED_SHARE = 0.3
@@ -191,8 +191,9 @@ def page_roles(pages: DataFrame, key: str, html: str) -> DataFrame:
                 for role, text, link in article_blocks(body):
                     seen = found.setdefault(role, [0, 0, 0])
                     seen[0] += 1
-                    seen[1] += 0 if link else len(text)
-                    seen[2] = (seen[2] * 31 + sum(text.encode("utf-8", "surrogatepass")) * 7 + len(text)) % (1 << 31)
+                    if not link:
+                        seen[1] += len(text)
+                        seen[2] = (seen[2] * 31 + sum(text.encode("utf-8", "surrogatepass")) * 7 + len(text)) % (1 << 31)
                 rows += [(host, page, role, *seen) for role, seen in found.items()]
             yield pd.DataFrame(rows, columns=["host", "id", "role", "times", "chars", "print"])
 
@@ -225,11 +226,17 @@ def choose_main(roles: pd.DataFrame, pages: int) -> tuple[str, list[str]]:
         inner = [p for p in template if p.rpartition("/")[0] == main and p != main
                  and p.rpartition("/")[2].partition(".")[0] not in SELF_CLOSING | {"h1", "h2", "h3", "ul", "ol", "blockquote"}]
         top = max(inner, key=lambda p: (mass[p], p), default=None)
-        if top is None or mass[top] < MAIN_SHARE * mass.get(main, 0) or not mass[top]:
-            return main, fixed
+        if top is None or mass[top] < mass.get(main, 0) or not mass[top]:
+            return _whole_article(main), fixed
         main = top
 
 
+def _whole_article(path: str) -> str:
+    """The outermost article or main element on a path, or the path if it has none."""
+    steps, names = path.split("/"), _elements(path)
+    return "/".join(steps[:min((names.index(n) for n in ("article", "main") if n in names), default=len(steps)) + 1])
+
+
 def deduce_templates(pages: DataFrame, key: str = "page_id", html: str = "html") -> DataFrame:
     """host, main, fixed: each host's template, from the occurrence vectors of its roles.
 

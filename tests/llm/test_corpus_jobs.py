@@ -101,6 +101,15 @@ def test_wrappers_named_after_a_part_keep_the_article(spark):
         assert page_texts(spark, [page.format(k) for k in range(4)]) == [f"Head {k} Text {k} of a page" for k in range(4)]
 
 
+def test_text_beside_the_largest_part_is_kept(spark):
+    long = "<p>Text {0} that goes on for much longer than all the rest of this page</p>"
+    menu = "<div><a href='/{0}'>Next {0}</a></div><div>The same on all pages</div>"
+    for page in (f"<body>{menu}<article><h1>Head {{0}}</h1><div class='entry'>{long}</div></article></body>",
+                 f"<body>{menu}<div class='post'><div class='lead'>Head {{0}}</div><div class='rest'>{long}</div></div></body>"):
+        assert page_texts(spark, [page.format(k) for k in range(4)]) == [
+            f"Head {k} Text {k} that goes on for much longer than all the rest of this page" for k in range(4)]
+
+
 def test_top_k_equals_full_sort(spark):
     rng = random.Random(1)
     rows = [(k, [rng.randrange(-9, 9) for _ in range(40)]) for k in range(300)] + [(k, [1] * 40) for k in range(300, 330)]
