@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from html import unescape
+from zlib import crc32
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -44,12 +45,15 @@ REPLY_WORDS = frozenset("comment comments discussion disqus replies respond".spl
 ARTICLE_WORDS = frozenset("article content entry post story".split())
 #: Elements that no class, id or role marks as outside.
 HOLDERS = frozenset("html body main article".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that an opening tag of the same kind ends. Any element but inline ones ends a paragraph.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 #: Share of a host's pages a template class has to span.
 TEMPLATE_PAGES = 0.5
 #: An element named after a page part is a wrapper if it holds at least this share of the page's text.
 MAIN_SHARE = 0.6
+#: A role has to hold the same text on this many differing pages to be part of the template.
+FIXED_PAGES = 3
 #: Text that all pages of a host share is part of its template up to this share of all text.
 FIXED_SHARE = 0.3
 
@@ -181,32 +185,40 @@ def blocks(html: str) -> Iterator[tuple[str, str, bool, bool]]:
 
 
 def page_roles(pages: DataFrame, key: str, html: str) -> DataFrame:
-    """host, id, role, times, chars, print: each page's roles with their number and text."""
+    """host, id, role, times, chars, print, body: each page's roles with their number and text.
+
+    ``print`` is a fingerprint of the role's text without links and ``body`` one of the whole page's. Titles
+    count as text even where they are links.
+    """
 
     def roles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for host, page, body in zip(batch["host"], batch[key], batch[html].fillna("")):
                 found: dict[str, list] = {}
+                whole = 0
                 for role, text, link in article_blocks(body):
                     seen = found.setdefault(role, [0, 0, 0])
                     seen[0] += 1
-                    if not link:
+                    raw = text.encode("utf-8", "surrogatepass") + b"\n"
+                    whole = crc32(raw, whole)
+                    if not link or "h1" in _elements(role):
                         seen[1] += len(text)
-                        seen[2] = (seen[2] * 31 + sum(text.encode("utf-8", "surrogatepass")) * 7 + len(text)) % (1 << 31)
-                rows += [(host, page, role, *seen) for role, seen in found.items()]
-            yield pd.DataFrame(rows, columns=["host", "id", "role", "times", "chars", "print"])
+                        seen[2] = crc32(raw, seen[2])
+                rows += [(host, page, role, *seen, whole) for role, seen in found.items()]
+            yield pd.DataFrame(rows, columns=["host", "id", "role", "times", "chars", "print", "body"])
 
     return pages.select("host", key, html).mapInPandas(
-        roles, "host string, id long, role string, times long, chars long, print long")
+        roles, "host string, id long, role string, times long, chars long, print long, body long")
 
 
 def choose_main(roles: pd.DataFrame, pages: int) -> tuple[str, list[str]]:
     """The path of a template's main slot, and roles that hold only links or the same text everywhere.
 
-    roles: role, vector (fingerprint of the occurrence vector), pages, chars, fixed.
+    Headings in the main slot are never among these roles. roles: role, vector (fingerprint of
+    the occurrence vector), pages, chars, fixed (the same text on FIXED_PAGES differing pages).
     """
-    fixed = roles[roles["fixed"] & (roles["pages"] >= max(3, TEMPLATE_PAGES * pages))]["role"].tolist()
+    fixed = roles[roles["fixed"] & (roles["pages"] >= TEMPLATE_PAGES * pages)]["role"].tolist()
     if roles[roles["role"].isin(fixed)]["chars"].sum() > FIXED_SHARE * roles["chars"].sum():
         fixed = []  # the host's pages are copies of each other
     fixed += roles[roles["chars"] == 0]["role"].tolist()
@@ -227,8 +239,33 @@ def choose_main(roles: pd.DataFrame, pages: int) -> tuple[str, list[str]]:
                  and p.rpartition("/")[2].partition(".")[0] not in SELF_CLOSING | {"h1", "h2", "h3", "ul", "ol", "blockquote"}]
         top = max(inner, key=lambda p: (mass[p], p), default=None)
         if top is None or mass[top] < mass.get(main, 0) or not mass[top]:
-            return _whole_article(main), fixed
+            break
         main = top
+    main = _with_title(_whole_article(main), roles["role"])
+    return main, [f for f in fixed if not (_lies_in(f, main) and HEADINGS.intersection(_elements(f[len(main):])))]
+
+
+def _lies_in(role: str, path: str) -> bool:
+    return role == path or role.startswith(path + "/")
+
+
+def _with_title(main: str, roles: Iterable[str]) -> str:
+    """The main slot, or the element around it that holds its title where the slot has none.
+
+    A first heading right in the body is the site's name if the slot has headings of its own.
+    """
+    def top(names: Iterable[str]) -> str:
+        return min(HEADINGS.intersection(names), default="h9")
+
+    roles = list(roles)
+    own = top(n for role in roles if _lies_in(role, main) for n in _elements(role[len(main):]))
+    around = main.rpartition("/")[0]
+    while around and not {"article", "main"}.intersection(_elements(main)):
+        beside = top(_elements(role[len(around):])[1] for role in roles if role.startswith(around + "/"))
+        if beside in ("h1", "h2") and beside < own and (own == "h9" or _elements(around)[-1] not in ("html", "body")):
+            return around
+        around = around.rpartition("/")[0]
+    return main
 
 
 def _whole_article(path: str) -> str:
@@ -245,10 +282,13 @@ def deduce_templates(pages: DataFrame, key: str = "page_id", html: str = "html")
     """
     ship_package(pages.sparkSession)
     roles = page_roles(pages, key, html)
-    vectors = roles.groupBy("host", "role").agg(
+    bodies = roles.groupBy("host", "role", "body").agg(
         F.sum(F.xxhash64("id", "times").bitwiseAND(F.lit((1 << 31) - 1))).alias("vector"),
         F.count("*").alias("pages"), F.sum("chars").alias("chars"),
-        (F.min("print") == F.max("print")).alias("fixed"))
+        F.min("print").alias("least"), F.max("print").alias("most"))
+    vectors = bodies.groupBy("host", "role").agg(
+        F.sum("vector").alias("vector"), F.sum("pages").alias("pages"), F.sum("chars").alias("chars"),
+        ((F.min("least") == F.max("most")) & (F.count("*") >= FIXED_PAGES)).alias("fixed"))
     known = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
 
     def choose(group: pd.DataFrame) -> pd.DataFrame:

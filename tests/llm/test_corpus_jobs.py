@@ -110,6 +110,18 @@ def test_text_beside_the_largest_part_is_kept(spark):
             f"Head {k} Text {k} that goes on for much longer than all the rest of this page" for k in range(4)]
 
 
+def test_titles_that_repeat_or_are_links_are_kept(spark):
+    text = "Text {0} of a page, and so much of it that the menu is a small part of the page beside it"
+    rest = f"<div class='entry'><p>{text}</p></div>"
+    menu = "<div>The same on all pages</div>"
+    for page in (f"<body>{menu}<article><h1>Head</h1>{rest}</article></body>",
+                 f"<body>{menu}<div class='post'><h1>Head</h1>{rest}</div></body>",
+                 f"<body>{menu}<div class='post'><h2><a href='/{{0}}'>Head</a></h2>{rest}</div></body>"):
+        assert page_texts(spark, [page.format(k) for k in range(4)]) == [f"Head {text.format(k)}" for k in range(4)]
+    copies = ["<body><div class='a'>A short note</div><p>Text of copied pages, longer than the note above by far</p></body>"] * 4
+    assert page_texts(spark, copies)[0].startswith("A short note")
+
+
 def test_top_k_equals_full_sort(spark):
     rng = random.Random(1)
     rows = [(k, [rng.randrange(-9, 9) for _ in range(40)]) for k in range(300)] + [(k, [1] * 40) for k in range(300, 330)]
