@@ -60,6 +60,8 @@ FIXED_SHARE = 0.3
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<[!?][^>]*>|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+#: The start of a tag, as opposed to a less-than sign.
+_UNFINISHED = re.compile(r"<[a-z/!?]", re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Names that only say whether a page has a part, such as with-sidebar.
@@ -180,7 +182,7 @@ def blocks(html: str) -> Iterator[tuple[str, str, bool, bool]]:
             names.append(name)
             stack.append((path, out))
         path, outside = stack[-1]
-    add(html[at:].partition("<")[0])
+    add(_UNFINISHED.split(html[at:], maxsplit=1)[0])
     yield from flush()
 
 

@@ -122,6 +122,12 @@ def test_titles_that_repeat_or_are_links_are_kept(spark):
     assert page_texts(spark, copies)[0].startswith("A short note")
 
 
+def test_less_than_signs_after_the_last_tag_are_text():
+    # The pages are cut off on purpose.
+    for page in ("if a < b then c <3", "<p>if a < b then c <3", "<p>if a < b then c <3<a href='x", "if a < b then c <3</di"):
+        assert [text for _, text, _ in page_text.article_blocks(page)] == ["if a < b then c <3"]
+
+
 def test_top_k_equals_full_sort(spark):
     rng = random.Random(1)
     rows = [(k, [rng.randrange(-9, 9) for _ in range(40)]) for k in range(300)] + [(k, [1] * 40) for k in range(300, 330)]
