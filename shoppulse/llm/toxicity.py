@@ -151,8 +151,9 @@ def train(bags: Iterable[tuple[set[str], int]], landmarks: int = LANDMARKS) -> T
     """Fit the machine on the word sets of labelled texts (1 toxic, 0 clean).
 
     A toxic text only has to hold one toxic word, so its words that stand out most against
-    the clean texts stand for it; after each fit the machine itself picks them anew. Without
-    texts of both kinds, no word is toxic.
+    the clean texts stand for it; after each fit the machine itself picks them anew. Of a long
+    toxic word the window that scores highest counts, of a clean one all windows. Without texts
+    of both kinds, no word is toxic.
     """
     bags = list(bags)
     toxic, clean = [b for b, y in bags if y == 1], [b for b, y in bags if y == 0]
@@ -171,29 +172,35 @@ def train(bags: Iterable[tuple[set[str], int]], landmarks: int = LANDMARKS) -> T
     common = [w for w, _ in sorted(misses.items(), key=lambda x: (-x[1], x[0]))]
     chosen = list(dict.fromkeys(ranked[:landmarks * 3 // 4] + common[:landmarks // 4]))
     codes, lengths, word = windows(chosen)
-    marks = triple_weights(codes, lengths)
-    marks = marks[np.flatnonzero(np.diff(word, prepend=-1))]
+    place = np.arange(len(word)) - np.searchsorted(word, word)
+    spread = np.argsort(place, kind="stable")[:landmarks * 3]  # all words' first windows, then their second, ...
+    marks = triple_weights(codes[spread], lengths[spread])
     marks = marks[marks.any(axis=1)]
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     kept = values > 1e-4 * values.max()
     nystrom = (marks.T @ (vectors[:, kept] / np.sqrt(values[kept]))).astype(np.float32)
 
-    def features(words: list[str]) -> np.ndarray:
+    def features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Features of all windows, each window's word, and its share in that word."""
         codes, lengths, word = windows(words)
-        first = np.flatnonzero(np.diff(word, prepend=-1))
-        return likeness(codes[first], lengths[first], nystrom)
+        return likeness(codes, lengths, nystrom), word, 1 / np.bincount(word)[word]
 
     negatives = common[:4000] + sorted(common[4000:], key=lambda w: hash_order(w))[:8000]
-    background = features(negatives)
+    background, _, shares = features(negatives)
     witnesses = {w for b in toxic for w in sorted(b, key=lambda w: (-scores[w], w))[:2]
                  if hits[w] >= support and hits[w] > misses[w]}
-    model = None
+    model, beta = None, None
     for _ in range(3):
         positives = sorted(witnesses - set(negatives)) or ranked[:1]
         counts = np.array([hits[w] for w in positives], dtype=np.float64)
-        x = np.vstack([features(positives), background])
-        y = np.concatenate([np.ones(len(positives)), -np.ones(len(negatives))])
-        weights = np.concatenate([counts / counts.sum(), np.full(len(negatives), 3 / len(negatives))]) * 1000
+        signs, word, parts = features(positives)
+        if beta is not None:
+            order = np.lexsort((-(signs @ beta[:-1]), word))
+            top = order[np.flatnonzero(np.diff(word[order], prepend=-1))]
+            signs, word, parts = signs[top], word[top], np.ones(len(top))
+        x = np.vstack([signs, background])
+        y = np.concatenate([np.ones(len(signs)), -np.ones(len(background))])
+        weights = np.concatenate([counts[word] * parts / counts.sum(), shares * 3 / len(negatives)]) * 1000
         beta = _svm(x, y, weights)
         model = ToxicityModel((nystrom @ beta[:-1].astype(np.float32)), float(beta[-1]), 6.0, 0.0)
         words = sorted(set(hits) | set(misses))
@@ -204,7 +211,8 @@ def train(bags: Iterable[tuple[set[str], int]], landmarks: int = LANDMARKS) -> T
         hard = sorted({w for w in worst if w} - set(negatives))
         if hard:
             negatives = negatives + hard
-            background = np.vstack([background, features(hard)])
+            more, _, parts = features(hard)
+            background, shares = np.vstack([background, more]), np.concatenate([shares, parts])
     high = np.array([margin.get(w, -5.0) for w in tops])
     low = np.array([margin.get(w, -5.0) for w in worst])
     cuts = np.unique(np.concatenate([high, low, [0.0]]))

@@ -69,6 +69,16 @@ def test_insults_with_added_letters_are_caught():
     assert toxicity.text_words("b l o c k head") >= {"block", "head"}
 
 
+def test_insults_late_in_long_words_are_learned():
+    # The words are made up for the test.
+    starts = ["gardeningtools", "riverboattrips", "musicfestivals", "bookshopowners", "mountainhikers", "weatherreports"]
+    bags = [({"you", "are", f"{s}{end}"}, 0) for s in starts for end in ("today", "again", "")]
+    bags += [({"you", "are", f"{s}blockhead"}, 1) for s in starts for _ in range(3)]
+    fitted = toxicity.train(bags)
+    scores = fitted.probability(fitted.word_margins(["blockhead", "trainstationblockhead", *starts, "you"]).astype(float))
+    assert (scores[:2] >= 0.5).all() and (scores[2:] < 0.5).all()
+
+
 def test_token_counts_equal_the_tokenizer(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
