@@ -137,8 +137,8 @@ def mix_sources(documents: DataFrame, key: str = "doc_id", text: str = "text", s
 
 
 def take_mix(documents: DataFrame, mix: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The documents of the mix: each as often as the mix passes over most of it."""
-    passes = mix.groupBy(key).agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("_passes"))
+    """The documents of the mix: each as often as the mix passes over most of it, without words never."""
+    passes = mix.groupBy(key).agg(F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("_passes"))
     taken = documents.join(passes.where(F.col("_passes") > 0), key)
     return (taken.withColumn("_pass", F.explode(F.sequence(F.lit(1), F.col("_passes"))))
             .select(documents.columns))

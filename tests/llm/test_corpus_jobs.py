@@ -186,6 +186,12 @@ def test_mix_meets_targets_and_caps(spark):
     assert ((by["taken"] - by["target"]).abs() <= 0.05 * by["target"] + 2).all()
 
 
+def test_documents_without_words_are_not_taken(spark):
+    docs = spark.createDataFrame([(1, "one two"), (2, ""), (3, None)], "doc_id long, text string")
+    mix = spark.createDataFrame([(1, 2, 4), (2, 0, 0), (3, 0, 0)], "doc_id long, size long, taken long")
+    assert [r["doc_id"] for r in mixing.take_mix(docs, mix).collect()] == [1, 1]
+
+
 def test_shards_are_even_and_gapless(spark):
     rng = random.Random(5)
     docs = [(k, sentence(rng, rng.randrange(1, 40)), "s", 1.0) for k in range(900)] + [(2000 + k, "same text", "s", 1.0) for k in range(600)]
