@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.llm import contamination, language, mixing, near_duplicates, nearest, page_text, sharding
+from shoppulse.llm import contamination, language, merkle, mixing, near_duplicates, nearest, page_text, sharding
 from shoppulse.llm import token_counts, toxicity, warc
 from shoppulse.session import job_dir
 from shoppulse.sources.tables import read_table
@@ -94,3 +94,18 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return (token_counts.count_tokens(read_table(spark, data_dir, "documents").select("doc_id", "text"), path)
             .select("doc_id", "n_bytes", "n_tokens", "over_limit"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proof of every document, checked against a copy in which half of them lost their line feeds."""
+    documents = read_table(spark, data_dir, "documents")
+
+    def leaf(text: Column) -> Column:
+        return merkle.row_digest([F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text])
+
+    changed = F.when(_fold(2) == 0, leaf(F.translate("text", "\n", ""))).otherwise(leaf(F.col("text")))
+    proofs = merkle.manifest(documents.select("doc_id", "source", leaf(F.col("text")).alias("leaf"), changed.alias("found")))
+    return (proofs.withColumns({"proof_sha256": merkle.siblings_digest(F.col("path")),
+                                "folded_root": merkle.folded_root(F.col("found"), F.col("path"))})
+            .select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root",
+                    (F.col("folded_root") == F.col("root")).alias("verified")))
