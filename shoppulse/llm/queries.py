@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.llm import contamination, language, merkle, mixing, near_duplicates, nearest, page_text, sharding
+from shoppulse.llm import contamination, language, merkle, mixing, near_duplicates, nearest, page_text, prefix_trie, sharding
 from shoppulse.llm import token_counts, toxicity, warc
 from shoppulse.session import job_dir
 from shoppulse.sources.tables import read_table
@@ -16,6 +16,8 @@ SHARDS = 40
 SEARCH_SCALE = 256
 SEARCH_RESULTS = 5
 QUERY_STEP = 50
+OPENER_STEP = 20
+LONGEST_OPENING = 3
 
 
 def _fold(folds: int) -> Column:
@@ -109,3 +111,11 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
                                 "folded_root": merkle.folded_root(F.col("found"), F.col("path"))})
             .select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root",
                     (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trie of all conversations, each opened by up to three turns of the first of its twenty."""
+    conv_id = F.col("conv_id")
+    return prefix_trie.prefix_trie(read_table(spark, data_dir, "conversations"), opener=conv_id - conv_id % OPENER_STEP,
+                                   length=F.crc32(conv_id.cast("string").cast("binary")) % (LONGEST_OPENING + 1),
+                                   longest=LONGEST_OPENING)
