@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.llm import contamination, language, merkle, mixing, near_duplicates, nearest, page_text, prefix_trie, sharding
-from shoppulse.llm import token_counts, toxicity, warc
+from shoppulse.llm import contamination, language, merkle, mixing, near_duplicates, nearest, page_text, prefix_trie
+from shoppulse.llm import repeated_passages, sharding, token_counts, toxicity, warc
 from shoppulse.session import job_dir
 from shoppulse.sources.tables import read_table
 
@@ -119,3 +119,9 @@ def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
     return prefix_trie.prefix_trie(read_table(spark, data_dir, "conversations"), opener=conv_id - conv_id % OPENER_STEP,
                                    length=F.crc32(conv_id.cast("string").cast("binary")) % (LONGEST_OPENING + 1),
                                    longest=LONGEST_OPENING)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 35-word passages that also begin elsewhere in the corpus."""
+    return (repeated_passages.remove_repeats(read_table(spark, data_dir, "documents"))
+            .select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256")))

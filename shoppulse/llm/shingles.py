@@ -24,7 +24,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+_EXACT_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+_BYTE_VALUES = _EXACT_VALUES.copy()
 _BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
@@ -37,8 +38,8 @@ def _powers(n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words of the texts, in order.
+def word_hashes(texts: list[bytes], fold_case: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts, in order; without ``fold_case``, A-Z differ from a-z.
 
     Returns the hashes, the index of each word's text, and each word's first and last
     byte (exclusive) in the texts joined by one space.
@@ -54,7 +55,7 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     inside = ~space
     first = np.repeat(starts, lengths)
     place = np.flatnonzero(inside) - first
-    terms = _BYTE_VALUES[data[inside]] * _powers(int(lengths.max()))[place]
+    terms = (_BYTE_VALUES if fold_case else _EXACT_VALUES)[data[inside]] * _powers(int(lengths.max()))[place]
     offsets = np.concatenate(([0], np.cumsum(lengths)[:-1]))
     hashes = mix(np.add.reduceat(terms, offsets) + lengths.astype(np.uint64))
     text_ends = np.cumsum([len(t) + 1 for t in texts])
