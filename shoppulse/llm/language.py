@@ -133,8 +133,8 @@ def viterbi(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarra
     starts = (np.cumsum(counts) - counts)[order]
     steps = int(lengths[0]) if len(lengths) else 0
     active = np.searchsorted(-lengths, -np.arange(steps), side="left")
-    came = np.zeros(scores.shape, dtype=np.int8)
-    own = np.arange(scores.shape[1], dtype=np.int8)
+    came = np.zeros(scores.shape, dtype=np.int16)
+    own = np.arange(scores.shape[1], dtype=np.int16)
     best = np.zeros((len(counts), scores.shape[1]), dtype=np.float32)
     for t in range(steps):
         n = active[t]
@@ -145,7 +145,7 @@ def viterbi(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarra
         came[at] = np.where(switched > now, top[:, None], own)
         now = np.maximum(now, switched) + scores[at]
         best[:n] = now - now.max(axis=1, keepdims=True)
-    path = np.zeros(len(scores), dtype=np.int8)
+    path = np.zeros(len(scores), dtype=np.int16)
     state = best.argmax(axis=1)
     for t in range(steps - 1, -1, -1):
         n = active[t]

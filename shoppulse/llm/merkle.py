@@ -82,41 +82,38 @@ def descend(runs: dict[tuple[int, int], list[str]], above: str, leaves: int) ->
     return paths
 
 
-def _levels(size: int) -> int | None:
-    return BLOCK_LEVELS if size > FANOUT ** BLOCK_LEVELS else None
+def _in_blocks(nodes: DataFrame, levels: int) -> DataFrame:
+    return nodes.withColumn("block", F.floor(F.col("place") / FANOUT ** levels))
 
 
-def _in_blocks(nodes: DataFrame) -> DataFrame:
-    return nodes.withColumn("block", F.floor(F.col("place") / FANOUT ** BLOCK_LEVELS))
-
-
-def _build(nodes: DataFrame, folder: str) -> list[DataFrame]:
+def _build(nodes: DataFrame, folder: str, levels: int) -> list[DataFrame]:
     """The nodes (tree, place, size, digest) after every exchange; in the last, each tree has one."""
+    block = FANOUT ** levels
 
     def rise(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("place")
         size = rows["size"][0].as_py()
-        top, _ = climb(rows["digest"].to_pylist(), _levels(size))
+        top, _ = climb(rows["digest"].to_pylist(), levels if size > block else None)
         return pa.table({"tree": rows["tree"][:1], "place": rows["block"][:1],
-                         "size": [-(-size // FANOUT ** BLOCK_LEVELS)], "digest": [top]})
+                         "size": [-(-size // block)], "digest": [top]})
 
     passes, most = [nodes], 2
     while most > 1:
         path = f"{folder}/{len(passes)}"
-        (_in_blocks(passes[-1].select("tree", "place", "size", "digest")).groupBy("tree", "block")
+        (_in_blocks(passes[-1].select("tree", "place", "size", "digest"), levels).groupBy("tree", "block")
          .applyInArrow(rise, "tree string, place long, size long, digest string").write.parquet(path))
         passes.append(nodes.sparkSession.read.parquet(path))
         most = passes[-1].agg(F.max("size")).first()[0] or 0
     return passes
 
 
-def _with_paths(passes: list[DataFrame], above: DataFrame) -> DataFrame:
+def _with_paths(passes: list[DataFrame], above: DataFrame, levels: int) -> DataFrame:
     """The first pass's nodes with their path and what else ``above`` tells of each tree (tree, path, ...)."""
     told = [c for c in above.columns if c != "tree"]
 
     def fall(rows: pa.Table, top: pa.Table) -> pa.Table:
         rows = rows.sort_by("place")
-        _, runs = climb(rows["digest"].to_pylist(), _levels(rows["size"][0].as_py()))
+        _, runs = climb(rows["digest"].to_pylist(), levels if rows["size"][0].as_py() > FANOUT ** levels else None)
         for name in told:
             value = top[name][0].as_py()
             rows = rows.append_column(name, pa.array(
@@ -126,13 +123,14 @@ def _with_paths(passes: list[DataFrame], above: DataFrame) -> DataFrame:
     found = above.withColumn("place", F.lit(0).cast("long"))
     for nodes in reversed(passes[:-1]):
         schema = T.StructType([*nodes.schema, *[T.StructField(name, T.StringType()) for name in told]])
-        found = (_in_blocks(nodes).groupBy("tree", "block")
+        found = (_in_blocks(nodes, levels).groupBy("tree", "block")
                  .cogroup(found.select("tree", F.col("place").alias("block"), *told).groupBy("tree", "block"))
                  .applyInArrow(fall, schema))
     return found
 
 
-def manifest(leaves: DataFrame, key: str = "doc_id", source: str = "source", leaf: str = "leaf") -> DataFrame:
+def manifest(leaves: DataFrame, key: str = "doc_id", source: str = "source", leaf: str = "leaf",
+             levels: int = BLOCK_LEVELS) -> DataFrame:
     """Add subroot, root and path to every leaf.
 
     Leaves are ordered by key (null first), then by digest, so repeated rows are leaves of their
@@ -140,7 +138,8 @@ def manifest(leaves: DataFrame, key: str = "doc_id", source: str = "source", lea
     a last one alone, until one node is left. ``path`` holds the siblings up to the root, one step
     per level, parted by ``/``: those before the node, a dot, those after it. A single leaf is its
     own root and has an empty path. An empty table has no root. Columns of ``leaves`` that are
-    named like those added, or digest, tree, place, size or block, are left out.
+    named like those added, or digest, tree, place, size or block, are left out. A task climbs
+    ``levels`` levels at a time; the result does not depend on it.
     """
     spark = leaves.sparkSession
     ship_package(spark)
@@ -150,13 +149,13 @@ def manifest(leaves: DataFrame, key: str = "doc_id", source: str = "source", lea
     named = leaves.select(*[F.col(f"`{c}`") for c in kept], F.col(leaf).alias("digest"),
                           F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit("")).alias("tree"))
     number_rows(named, "tree", [key, "digest"], f"{folder}/sorted").write.parquet(f"{folder}/leaves")
-    trees = _build(spark.read.parquet(f"{folder}/leaves"), f"{folder}/nodes")
+    trees = _build(spark.read.parquet(f"{folder}/leaves"), f"{folder}/nodes", levels)
     subroots = trees[-1].select(F.lit("").alias("tree"), F.col("tree").alias("of"), "digest")
     number_rows(subroots, "tree", ["of"], f"{folder}/subroots").write.parquet(f"{folder}/sources")
-    tops = _build(spark.read.parquet(f"{folder}/sources"), f"{folder}/tops")
-    above = _with_paths(tops, tops[-1].select("tree", F.lit("").alias("path"), F.col("digest").alias("root")))
+    tops = _build(spark.read.parquet(f"{folder}/sources"), f"{folder}/tops", levels)
+    above = _with_paths(tops, tops[-1].select("tree", F.lit("").alias("path"), F.col("digest").alias("root")), levels)
     above = above.select(F.col("of").alias("tree"), "path", F.col("digest").alias("subroot"), "root")
-    return _with_paths(trees, above).select(*[F.col(f"`{c}`") for c in kept], "subroot", "root", "path")
+    return _with_paths(trees, above, levels).select(*[F.col(f"`{c}`") for c in kept], "subroot", "root", "path")
 
 
 def siblings_digest(path: Column) -> Column:

@@ -87,3 +87,9 @@ def test_token_counts_equal_the_tokenizer(spark):
     for r in token_counts.count_tokens(rows, path).collect():
         assert r["n_tokens"] == len(plain.encode(r["text"] or "", add_special_tokens=False).ids)
         assert r["n_bytes"] == len((r["text"] or "").encode()) and r["over_limit"] == (r["n_tokens"] > 512)
+
+
+def test_viterbi_tells_many_languages_apart():
+    scores = np.zeros((2, 300), dtype=np.float32)
+    scores[0, 299] = scores[1, 130] = 9
+    assert language.viterbi(scores, np.array([1, 1]), 4.0).tolist() == [299, 130]
