@@ -28,13 +28,14 @@ def body_fields(value: Column, names: list[str]) -> Column:
 
     The text is read once, as the first element of an array that ends in a mark of our own:
     text behind the object, a second object or a bracket too many moves or hides the mark.
+    The mark is told by its place, so a body may hold a key of the same name.
     A string comes as is, another value as its JSON text, a missing key or null as null.
     """
     fields = ", ".join(f"`{n}`: string" for n in [*names, _END])
     whole = F.from_json(F.concat(F.lit("["), value, F.lit(f',{{"{_END}":"1"}}]')), f"array<struct<{fields}>>",
                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     alone = F.filter(F.array(whole), lambda a: (F.size(a) == 2) & (F.element_at(a, 2)[_END] == "1"))
-    return F.filter(F.flatten(alone), lambda x: x.isNotNull() & x[_END].isNull())
+    return F.filter(F.flatten(F.transform(alone, lambda a: F.slice(a, 1, 1))), lambda x: x.isNotNull())
 
 
 def is_json(value: Column) -> Column:

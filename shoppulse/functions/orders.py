@@ -6,8 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
-# Exact amounts: up to 29 whole digits. Longer ones cannot be added up and are set aside.
+# Exact amounts: up to 29 whole digits and nine decimals. Longer ones cannot be added up exactly
+# and are set aside.
 AMOUNT_TYPE = "decimal(38,9)"
+MORE_DECIMALS = r"\.[0-9]{9}0*[1-9]"
 
 REASON_NO_ID = "no_id"
 REASON_BAD_AMOUNT = "bad_amount"
@@ -21,7 +23,7 @@ def is_plain_decimal(text: Column) -> Column:
 
 def exact_amount(text: Column) -> Column:
     """The plain decimal as an exact decimal; null when it is not one or too long."""
-    return F.when(is_plain_decimal(text), F.trim(text).try_cast(AMOUNT_TYPE))
+    return F.when(is_plain_decimal(text) & ~text.rlike(MORE_DECIMALS), F.trim(text).try_cast(AMOUNT_TYPE))
 
 
 def has_space(text: Column) -> Column:

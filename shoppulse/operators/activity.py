@@ -24,6 +24,11 @@ def seen_pairs(seen: DataFrame) -> DataFrame:
                     "mid"))
 
 
+def set_date(set_key: F.Column) -> F.Column:
+    """The date of a set, or its whole key when that lacks the prefix."""
+    return F.regexp_replace(set_key, f"^{SET_PREFIX}", "")
+
+
 def set_key(log_date) -> F.Column:
     return F.concat(F.lit(SET_PREFIX), log_date)
 

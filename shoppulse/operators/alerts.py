@@ -6,15 +6,15 @@ alert's time is its window end; its id is mid + "_" + epoch minute, and one
 document per id is stored, from the window with the latest end.
 
 Every event lies in length/slide = 60 windows. The outputs that list every
-window pay that fan-out; the rule itself first finds, per device and 5-minute
-bucket, where 3 accounts can meet at all, and expands only those events.
-Grouping keys always include the window, so a device sending a third of all
-events still spreads over many tasks.
+window pay that fan-out; the rule itself is found by a sweep over the times at
+which accounts and clicks enter and leave the window. Grouping keys always include
+the window or the hour, so a device sending a third of all events still spreads
+over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.functions.times import epoch_ms
@@ -25,6 +25,7 @@ WINDOW_MS = 5 * 60 * 1000
 COUPON = "coupon"
 CLICK = "clickItem"
 MIN_ACCOUNTS = 3
+SWEEP_MS = 60 * 60 * 1000
 
 
 def _is(evid: str) -> F.Column:
@@ -72,40 +73,39 @@ def evidence(events: DataFrame, window: str = WINDOW, slide: str = SLIDE) -> Dat
                       "item_ids", "events", "has_click")
 
 
-def candidate_events(events: DataFrame, bucket_ms: int = WINDOW_MS) -> DataFrame:
-    """Events that can belong to an alerting window; exact, drops nothing that matters.
+def alerting_windows(events: DataFrame, window: str = WINDOW, slide: str = SLIDE) -> DataFrame:
+    """mid, window_end (epoch ms), n_uids for every window that breaks the rule.
 
-    A window [s, s + length) overlaps only buckets b = floor(s / length) and b + 1,
-    so it can alert only when those two buckets' coupons hold 3 distinct accounts.
-    Events of buckets that are part of no such pair are dropped before the fan-out:
-    every window they would reach has fewer than 3 accounts.
+    A coupon of an account begins to count in the first window that holds it and ends with the
+    last. An account's overlapping stretches are cut, so at any window as many are open as it has
+    distinct accounts; clicks are followed in the same way. A sweep over their edges gives the
+    spans that break the rule, and only those are spelled out as windows.
     """
-    ev = events.withColumn("bucket", F.floor(epoch_ms(F.col("received_at")) / bucket_ms))
-    per_bucket = (ev.where(_is(COUPON) & F.col("uid").isNotNull())
-                  .groupBy("mid", "bucket").agg(F.collect_set("uid").alias("u")))
-    nxt = per_bucket.select("mid", (F.col("bucket") - 1).alias("bucket"),
-                            F.col("u").alias("u_next"))
-    pairs = per_bucket.join(nxt, ["mid", "bucket"], "full")
-    merged = F.array_union(F.coalesce(F.col("u"), F.array().cast("array<string>")),
-                           F.coalesce(F.col("u_next"), F.array().cast("array<string>")))
-    starts = pairs.where(F.size(merged) >= MIN_ACCOUNTS).select("mid", "bucket")
-    keep = (starts.unionByName(starts.select("mid", (F.col("bucket") + 1).alias("bucket")))
-            .distinct())
-    return ev.join(keep, ["mid", "bucket"], "left_semi").drop("bucket")
-
-
-def alerting_windows(events: DataFrame, window: str = WINDOW, slide: str = SLIDE,
-                     prefilter: bool = True) -> DataFrame:
-    """mid, window_end (epoch ms), n_uids for every window that breaks the rule."""
-    cols = events.select("seq", "received_at", "mid", "uid", "evid")
-    if prefilter:
-        cols = candidate_events(cols, _duration_ms(window))
-    agg = (windowed(cols, window, slide).groupBy("mid", "window_end")
-           .agg(F.count_distinct(_coupon_uid()).alias("n_uids"),
-                F.coalesce(F.bool_or(_is(CLICK)), F.lit(False)).alias("has_click")))
-    return (agg.where((F.col("n_uids") >= MIN_ACCOUNTS) & ~F.col("has_click"))
-            .select("mid", epoch_ms(F.col("window_end")).alias("window_end"),
-                    F.col("n_uids").cast("int").alias("n_uids")))
+    length, step = _duration_ms(window), _duration_ms(slide)
+    at = epoch_ms(F.col("received_at"))
+    kind = F.when(_is(CLICK), F.lit(None).cast("string")).otherwise(F.col("uid"))
+    counted = events.where(_is(CLICK) | (_is(COUPON) & F.col("uid").isNotNull()))
+    held = counted.select("mid", _is(CLICK).alias("click"), kind.alias("uid"), F.floor(at / step).alias("last"),
+                          (F.floor((at - length) / step) + 1).alias("first")).distinct()
+    own = Window.partitionBy("mid", "click", "uid").orderBy("last", "first")
+    held = held.withColumn("first", F.greatest("first", F.lag("last").over(own) + 1)).where(F.col("first") <= F.col("last"))
+
+    # Spans are cut at the hour, so that a busy device is swept in many tasks.
+    part = SWEEP_MS // step
+    pieces = held.select("mid", "click", "first", "last", F.explode(F.sequence(
+        F.floor(F.col("first") / part), F.floor(F.col("last") / part))).alias("part"))
+    edges = pieces.select("mid", "part", "click", F.explode(F.array(
+        F.struct(F.greatest("first", F.col("part") * part).alias("at"), F.lit(1).alias("open")),
+        F.struct((F.least(F.col("last") + 1, (F.col("part") + 1) * part)).alias("at"), F.lit(-1).alias("open")))).alias("edge"))
+    edges = edges.groupBy("mid", "part", F.col("edge.at").alias("at")).agg(
+        F.sum(F.when(~F.col("click"), F.col("edge.open")).otherwise(0)).alias("uids"),
+        F.sum(F.when(F.col("click"), F.col("edge.open")).otherwise(0)).alias("clicks"))
+    sweep = Window.partitionBy("mid", "part").orderBy("at")
+    spans = edges.select("mid", "at", F.lead("at").over(sweep).alias("until"), F.sum("uids").over(sweep).alias("n_uids"),
+                         F.sum("clicks").over(sweep).alias("n_clicks"))
+    broken = spans.where((F.col("n_uids") >= MIN_ACCOUNTS) & (F.col("n_clicks") == 0))
+    return broken.select("mid", F.explode(F.sequence("at", F.col("until") - 1)).alias("start"), "n_uids").select(
+        "mid", (F.col("start") * step + length).alias("window_end"), F.col("n_uids").cast("int").alias("n_uids"))
 
 
 def minute_key(mid: F.Column, ts_ms: F.Column) -> F.Column:
@@ -153,7 +153,6 @@ def daily_alerts(docs: DataFrame) -> DataFrame:
 
 def device_ranking(docs: DataFrame, k: int = 20) -> DataFrame:
     """rank, mid, alerts for the k devices with most stored alerts (ties by mid)."""
-    from pyspark.sql import Window
     per = docs.groupBy("mid").agg(F.count("*").alias("alerts"))
     top = per.orderBy(F.col("alerts").desc(), F.col("mid").asc()).limit(k)
     w = Window.orderBy(F.col("alerts").desc(), F.col("mid").asc())

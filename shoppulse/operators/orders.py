@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.functions import orders as of
@@ -122,6 +122,26 @@ def current_state(entries: DataFrame) -> DataFrame:
                     F.col("o.seq").alias("last_seq")))
 
 
+def status_history(entries: DataFrame) -> DataFrame:
+    """id, version, order_status, valid_from, valid_to: every unbroken stretch of an order in one status.
+
+    Changes apply as in ``current_state``. A delete ends the order's stretch; stretches that still
+    last have a null valid_to. Null is a status like any other.
+    """
+    rows = order_changes(entries).where(F.col("event_type").isin(ch.INSERT, ch.UPDATE, ch.DELETE))
+    gone = F.col("event_type") == ch.DELETE
+    changes = rows.select(F.when(gone, last_value(F.col("before"), "id")).otherwise(last_value(F.col("after"), "id")).alias("id"),
+                          "seq", "row_index", "executed_at",
+                          F.struct(gone.alias("gone"), F.when(~gone, last_value(F.col("after"), "order_status")).alias("status"))
+                          .alias("now")).where(F.col("id").isNotNull()).dropDuplicates(["seq", "row_index"])
+    by_id = Window.partitionBy("id").orderBy("seq", "row_index")
+    before = F.coalesce(F.lag("now").over(by_id), F.struct(F.lit(True).alias("gone"), F.lit(None).cast("string").alias("status")))
+    turns = changes.withColumn("_before", before).where(~F.col("now").eqNullSafe(F.col("_before")))
+    turns = turns.withColumn("valid_to", F.lead("executed_at").over(by_id)).where(~F.col("now.gone"))
+    return turns.select("id", F.row_number().over(by_id).alias("version"), F.col("now.status").alias("order_status"),
+                        F.col("executed_at").alias("valid_from"), "valid_to")
+
+
 def status_transitions(entries: DataFrame) -> DataFrame:
     """Per (change_date, from_status, to_status): updates that changed order_status."""
     rows = ch.one_per_seq(ch.shop_rowdata(entries)

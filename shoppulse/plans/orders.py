@@ -9,6 +9,7 @@ from shoppulse.operators import changes as C
 from shoppulse.operators import orders as O
 from shoppulse.operators import revenue as R
 from shoppulse.session import use_utc
+from shoppulse.sinks import live_tables, serving
 from shoppulse.sinks.tables import replace_table
 from shoppulse.sources import tables as T
 
@@ -74,12 +75,13 @@ def order_mask_phone(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_ingest_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The order table as the order-intake stream leaves it (batch form).
 
-    With out, the table is written there partitioned by create_date.
+    With out, the order table is stored in that folder, as the stream would leave it there.
     """
-    table = order_table(spark, data_dir)
     if out:
-        replace_table(table, out, partition_by=["create_date"])
-    return table.select(*ORDER_COLUMNS)
+        table = live_tables.orders(out)
+        serving.store(table.resolve(O.order_rows(order_records(spark, data_dir))), table)
+        return serving.read(spark, table).select(*ORDER_COLUMNS)
+    return order_table(spark, data_dir).select(*ORDER_COLUMNS)
 
 
 def order_current_state(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -92,21 +94,25 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.status_transitions(_changes(spark, data_dir))
 
 
+def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every status each order has had, with its start and end, to see how long orders wait in each."""
+    return O.status_history(_changes(spark, data_dir))
+
+
 def user_registrations_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.user_registrations(_changes(spark, data_dir))
 
 
 def _orders_of(spark: SparkSession, data_dir: str, day: str, table: str | None) -> DataFrame:
-    """Orders that hold the day's: only its partition of the stored order table, when there is one.
+    """The day's orders from the stored order table, when there is one.
 
-    table is the folder that order intake writes, as a batch or as a stream. Without it the
-    order table is rebuilt from the change feed.
+    table is the folder that order intake writes to, as a batch or as a stream. An order whose
+    record was replaced counts on the day of its last record only. Without a stored table it is
+    rebuilt from the change feed.
     """
     if table is None:
         return order_table(spark, data_dir)
-    stored = spark.read.option("basePath", table).parquet(table).where(F.col("create_date") == day)
-    stored = stored.withColumn("create_date", F.col("create_date").cast("string")).drop("batch_id")
-    return O.latest_per_id(stored) if "seq" in stored.columns else stored
+    return serving.read(spark, live_tables.orders(table), [day])
 
 
 def order_amount_total(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY,

@@ -25,20 +25,23 @@ def write_batch(df: DataFrame, path: str, batch_id: int,
     w.parquet(f"{path.rstrip('/')}/{BATCH}={int(batch_id)}")
 
 
-def read_all(spark: SparkSession, path: str, schema: str | None = None,
-             below: int | None = None) -> DataFrame | None:
-    """Every stored row with its batch_id; None when nothing was written yet."""
-    # Partition folders hold text keys (dates, topics); keep them as text.
+def read_folders(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows under path with its partition folders' keys (dates, topics) as text; None without files."""
     conf = "spark.sql.sources.partitionColumnTypeInference.enabled"
     before = spark.conf.get(conf)
     spark.conf.set(conf, "false")
     try:
-        df = spark.read.option("basePath", path).parquet(path)
+        return spark.read.option("basePath", path).parquet(path)
     except AnalysisException:
         return None
     finally:
         spark.conf.set(conf, before)
-    if BATCH not in df.columns:
+
+
+def read_all(spark: SparkSession, path: str, below: int | None = None) -> DataFrame | None:
+    """Every stored row with its batch_id; None when nothing was written yet."""
+    df = read_folders(spark, path)
+    if df is None or BATCH not in df.columns:
         return None
     df = df.withColumn(BATCH, F.col(BATCH).cast("int"))
     if below is not None:
@@ -50,6 +53,8 @@ def resolve(df: DataFrame, keys: list[str], order: list[str], largest: bool = Tr
     """One row per key: the row with the largest (or smallest) ``order`` values."""
     rest = [c for c in df.columns if c not in keys and c not in order and c != BATCH]
     pick = F.max if largest else F.min
+    if not order and not rest:
+        return df.select(*keys).distinct()
     best = df.groupBy(*keys).agg(pick(F.struct(*order, *rest)).alias("_r"))
     return best.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in order + rest])
 

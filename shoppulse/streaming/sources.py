@@ -30,6 +30,11 @@ def change_files(spark: SparkSession, folder: str, files_per_trigger: int | None
     return landed_files(spark, folder, CHANGE_SCHEMA, files_per_trigger)
 
 
+def stored_table(path: str) -> str:
+    """A table's path as a pattern, which streams also take where the table is a single file."""
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def kafka_records(spark: SparkSession, servers: str, topic: str, starting: str = "latest") -> DataFrame:
     """The records of one topic (needs Spark's Kafka connector on the classpath)."""
     return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)

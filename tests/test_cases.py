@@ -68,18 +68,22 @@ def test_alert_rule_cases(spark):
     assert AL.once_per_minute(AL.alerting_windows(ev)).count() == 8
 
 
-def test_alert_prefilter_is_exact(spark):
+def test_alert_sweep_equals_expanding_all_windows(spark):
     rng = random.Random(7)
     rows = []
-    for seq in range(1, 600):
+    for seq in range(1, 900):
         mid = rng.choice(["m1", "m2", "m3"])
         evid = rng.choice(["coupon"] * 6 + ["clickItem", "addCart"])
-        rows.append((seq, BASE_MS + rng.randrange(0, 1800) * 1000 + rng.randrange(1000),
+        rows.append((seq, BASE_MS + rng.randrange(0, 9000) * 1000 + rng.randrange(1000),
                      _event(mid, str(rng.randrange(6)), evid)))
     ev = L.events(_raw(spark, rows), extra=["itemid"])
-    fast = sorted(AL.alerting_windows(ev, prefilter=True).collect())
-    full = sorted(AL.alerting_windows(ev, prefilter=False).collect())
-    assert fast == full and len(full) > 0
+    is_click, coupon_uid = F.col("evid") == "clickItem", F.when(F.col("evid") == "coupon", F.col("uid"))
+    for window, slide in (("5 minutes", "5 seconds"), ("100 seconds", "7 seconds")):
+        full = (AL.windowed(ev, window, slide).groupBy("mid", "window_end")
+                .agg(F.count_distinct(coupon_uid).alias("n_uids"), F.max(is_click).alias("click"))
+                .where("n_uids >= 3 AND NOT click").selectExpr("mid", "unix_millis(window_end)", "n_uids"))
+        found = sorted(map(tuple, AL.alerting_windows(ev, window, slide).collect()))
+        assert found == sorted(map(tuple, full.collect())) and len(found) > 0
 
 
 def test_phone_mask(spark):

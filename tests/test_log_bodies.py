@@ -13,7 +13,7 @@ BODIES = [
     ("{}", None, "no_mid"), ('{"mid":"m"} x', None, "not_json"), ('{"mid":"m"}{"b":1}', None, "not_json"),
     ('{"mid":"m"},{"b":1}', None, "not_json"), ("{'mid':'m'}", None, "not_json"), ('{"mid":"m"}] x', None, "not_json"),
     ('{"mid":"m"', None, "not_json"), ("", None, "not_json"), ("[1]", None, "not_object"), ("null", None, "not_object"),
-    (None, None, "null"),
+    (None, None, "null"), ('{"mid":"m","_end":"x"}', "m", None), ('{"mid":"m"},{"_end":"1"}', None, "not_json"),
 ]
 
 
@@ -32,10 +32,11 @@ def test_bodies_and_rejects_split_all_logs(spark):
 def test_every_body_is_stamped(spark):
     stamped = {r["seq"]: json.loads(r["value"]) for r in L.stamped(_raw(spark)).collect()}
     assert stamped == {0: {"mid": "m", "ts": 1709600000123}, 1: {"mid": 5, "o": {"a": [1]}, "ts": 1709600000123},
-                       2: {"mid": "b", "ts": 1709600000123}, 3: {"ts": 1709600000123}}
+                       2: {"mid": "b", "ts": 1709600000123}, 3: {"ts": 1709600000123},
+                       14: {"mid": "m", "_end": "x", "ts": 1709600000123}}
 
 
 def test_long_amount_is_set_aside(spark):
-    rows = spark.createDataFrame([("1",), (" 12.5 ",), ("9" * 31,), ("1,2",)], "a string")
+    rows = spark.createDataFrame([("1",), (" 12.5 ",), ("9" * 31,), ("1,2",), ("0.1234567894",), ("0.1234567890",)], "a string")
     reason = of.reject_reason(F.lit("1"), F.col("a"), F.lit("2024-03-01 10"))
-    assert [r[0] for r in rows.select(reason).collect()] == [None, None, "long_amount", "bad_amount"]
+    assert [r[0] for r in rows.select(reason).collect()] == [None, None, "long_amount", "bad_amount", "long_amount", None]
