@@ -165,6 +165,35 @@ def test_edited_copies_are_found_beside_verbatim_ones(spark):
     assert {r["doc_id"]: round(r["score"], 6) for r in leaks} == {0: 1.0, 1: 0.8, 2: 0.8, 3: 0.8}
 
 
+def plain_score(item, passage):
+    """Smith-Waterman over one pair, cell by cell."""
+    last, best = [0.0] * (len(passage) + 1), 0.0
+    for word in item:
+        row = [0.0]
+        for k, other in enumerate(passage):
+            row.append(max(0.0, last[k] + (1.0 if word == other else -0.5), last[k + 1] - 0.5, row[k] - 0.5))
+        last, best = row, max(best, *row)
+    return best / len(item)
+
+
+def test_leaks_equal_aligning_all_pairs(spark):
+    rng = random.Random(8)
+    phrase = sentence(rng, 12)
+    items = [f"{phrase} {sentence(rng, 16)}" for _ in range(12)] + [sentence(rng, n) for n in (3, 4, 5, 9, 50)] + ["a a a a b b"]
+    docs = [None, "", " ", phrase, "a a x a a y b", "A A A A B B"]
+    for item in items * 3:
+        edited = []
+        step, kind = rng.choice([2, 3, 4, 9]), rng.choice(["change", "add", "lose"])
+        for k, word in enumerate(item.split()):
+            edited += {"change": ["other"], "add": [word, "other"], "lose": []}[kind] if k % step == 0 else [word]
+        docs.append(f"{sentence(rng, rng.choice([0, 90]))} {' '.join(edited)} {phrase}")
+    wanted = {(d, i): score for d, doc in enumerate(docs) for i, item in enumerate(items) if len(item.split()) >= 4
+              and (score := plain_score(item.lower().split(), (doc or "").lower().split() or [""])) >= 0.5}
+    found = contamination.find_leaks(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+                                     spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]): r["score"] for r in found} == pytest.approx(wanted) and len(wanted) > 30
+
+
 def test_apportionment_equals_handing_out_seats_one_by_one(spark):
     votes = {"a": 530.0, "b": 240.0, "c": 160.0, "d": 70.0, None: 70.0, "z": 0.0}
     won = dict.fromkeys(votes, 0)
