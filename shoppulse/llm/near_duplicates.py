@@ -253,8 +253,7 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
 
     sketches = stored(_sketch(documents, key, text), "sketches")
     filled = sketches.where(F.col("n") > 0)
-    distinct = stored(filled.groupBy("print").agg(
-        F.min(F.struct("id", "n", "counted", "probes")).alias("first")).select("first.*"), "distinct")
+    distinct = filled.groupBy("print").agg(F.min(F.struct("id", "n", "counted", "probes")).alias("first")).select("first.*")
     probes = distinct.select("id", "n", "counted", F.posexplode("probes").alias("place", "gram"))
     seen = (_shared_by_two(probes.select("gram", "id", "n", "counted", "place"))
             .where(F.col("place") < F.col("counted"))

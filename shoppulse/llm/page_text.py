@@ -1,13 +1,15 @@
 """Main text of web pages by deducing each site's template.
 
-Every page is a sequence of roles: elements with the path and class that lead to them. Roles
-that occur equally often on each page of a host have equal occurrence vectors and form a
-class; classes that span most pages make up the template, nested by their paths. The text
-between template elements fills slots. The template's main slot is found by following, from
-the page's root, the element that holds all text that is not links and not the same on every
-page; within an article it is the whole article. What lies there is the article; parts that are navigation, forms, notices,
-adverts or comments by their element or class are left out. A class only counts against an
-element that does not hold most of its page's text, as wrappers are often named after a part.
+Every page is a sequence of tokens: elements with the path and class that lead to them, and the
+texts they hold. Tokens that occur equally often on each page of a host have equal occurrence
+vectors and form an equivalence class. A class that spans most pages and whose tokens come in one
+order on all of them is valid; valid classes, nested by their paths, make up the template. So menus
+and notices that a site repeats belong to it, whatever their elements are called. What remains are
+slots. The main slot is found by following, from the page's root, the template element that holds
+all text that is neither template nor links; within an article it is the whole article. Only where
+the template leaves a choice, in the slots, are navigation, forms, notices, adverts and comments
+told by their element or class. A class only counts against an element that does not hold most of
+its page's text, as wrappers are often named after a part.
 """
 
 from __future__ import annotations
@@ -16,14 +18,14 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
-from zlib import crc32
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoppulse.session import ship_package
+from shoppulse.session import job_dir, ship_package
 
 #: Elements that only style the text around them.
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp
@@ -52,10 +54,16 @@ SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 TEMPLATE_PAGES = 0.5
 #: An element named after a page part is a wrapper if it holds at least this share of the page's text.
 MAIN_SHARE = 0.6
-#: A role has to hold the same text on this many differing pages to be part of the template.
+#: A text has to be on this many differing pages to be part of the template.
 FIXED_PAGES = 3
+#: A role holds only template text if that makes up this share of it.
+FIXED_TEXT = 0.9
 #: Text that all pages of a host share is part of its template up to this share of all text.
 FIXED_SHARE = 0.3
+#: Tokens on a smaller share of a host's pages are not looked at, which bounds what is known of a host.
+LEAST_PAGES = 0.02
+#: Templates are sent to all tasks up to this size; larger ones are joined by host.
+SENT_BYTES = 16 << 20
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -186,65 +194,73 @@ def blocks(html: str) -> Iterator[tuple[str, str, bool, bool]]:
     yield from flush()
 
 
-def page_roles(pages: DataFrame, key: str, html: str) -> DataFrame:
-    """host, id, role, times, chars, print, body: each page's roles with their number and text.
+def text_token(role: str, text: str) -> int:
+    """A number for a text in its place."""
+    return int.from_bytes(blake2b(f"{role}\0{text}".encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
 
-    ``print`` is a fingerprint of the role's text without links and ``body`` one of the whole page's. Titles
-    count as text even where they are links.
+
+def page_tokens(pages: DataFrame, html: str) -> DataFrame:
+    """host, page, token, role, is_text, times, place, chars: the tokens of every page.
+
+    ``page`` is a fingerprint of the page's text, so copies count as one page. ``times`` counts the
+    texts of a role; elements around it have none of their own. Links have no chars, but titles do
+    even where they are links.
     """
 
-    def roles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for host, page, body in zip(batch["host"], batch[key], batch[html].fillna("")):
-                found: dict[str, list] = {}
+            for host, body in zip(batch["host"], batch[html].fillna("")):
+                found: dict[int, list] = {}
                 whole = 0
-                for role, text, link in article_blocks(body):
-                    seen = found.setdefault(role, [0, 0, 0])
-                    seen[0] += 1
-                    raw = text.encode("utf-8", "surrogatepass") + b"\n"
-                    whole = crc32(raw, whole)
-                    if not link or "h1" in _elements(role):
-                        seen[1] += len(text)
-                        seen[2] = crc32(raw, seen[2])
-                rows += [(host, page, role, *seen, whole) for role, seen in found.items()]
-            yield pd.DataFrame(rows, columns=["host", "id", "role", "times", "chars", "print", "body"])
-
-    return pages.select("host", key, html).mapInPandas(
-        roles, "host string, id long, role string, times long, chars long, print long, body long")
-
-
-def choose_main(roles: pd.DataFrame, pages: int) -> tuple[str, list[str]]:
-    """The path of a template's main slot, and roles that hold only links or the same text everywhere.
-
-    Headings in the main slot are never among these roles. roles: role, vector (fingerprint of
-    the occurrence vector), pages, chars, fixed (the same text on FIXED_PAGES differing pages).
+                for place, (role, text, link) in enumerate(article_blocks(body)):
+                    chars = 0 if link and "h1" not in _elements(role) else len(text)
+                    token = text_token(role, text)
+                    whole = hash((whole, token))
+                    steps = role.split("/")
+                    above = ["/".join(steps[:depth]) for depth in range(2, len(steps))]
+                    for path in above:
+                        found.setdefault(text_token(path, ""), [path, False, 0, place, 0])
+                    for name, is_text in ((text_token(role, ""), False), (token, True)):
+                        seen = found.setdefault(name, [role, is_text, 0, place, 0])
+                        seen[2] += 1
+                        seen[4] += chars
+                rows += [(host, whole, token, *seen) for token, seen in found.items()]
+            yield pd.DataFrame(rows, columns=["host", "page", "token", "role", "is_text", "times", "place", "chars"])
+
+    return pages.select("host", html).mapInPandas(
+        tokens, "host string, page long, token long, role string, is_text boolean, times long, place long, chars long")
+
+
+def choose_main(tokens: pd.DataFrame) -> tuple[str, list[str]]:
+    """The path of a template's main slot, and roles that hold only links or text of the template.
+
+    Headings in the main slot are never among these roles. tokens: role, is_text, chars, and
+    template, whether the token is part of a valid class.
     """
-    fixed = roles[roles["fixed"] & (roles["pages"] >= TEMPLATE_PAGES * pages)]["role"].tolist()
-    if roles[roles["role"].isin(fixed)]["chars"].sum() > FIXED_SHARE * roles["chars"].sum():
-        fixed = []  # the host's pages are copies of each other
-    fixed += roles[roles["chars"] == 0]["role"].tolist()
-    live = roles[~roles["role"].isin(fixed)]
-    mass: dict[str, int] = {}
-    template: set[str] = set()
-    spans = live.groupby("vector")["pages"].max()
-    for role, vector, chars in zip(live["role"], live["vector"], live["chars"]):
+    roles = tokens[~tokens["is_text"]]
+    held = tokens[tokens["is_text"] & tokens["template"]].groupby("role")["chars"].sum()
+    fixed = roles[(roles["chars"] > 0) & (roles["role"].map(held).fillna(0) >= FIXED_TEXT * roles["chars"])]
+    if fixed["chars"].sum() > FIXED_SHARE * roles["chars"].sum():
+        fixed = fixed[:0]  # the host's pages are copies of each other
+    links = roles[(roles["chars"] == 0) & (roles["texts"] > 0)]
+    dropped = set(fixed["role"]) | set(links["role"])
+    mass: Counter[str] = Counter()
+    for role, chars in zip(roles["role"], roles["chars"].where(~roles["role"].isin(dropped), 0)):
         steps = role.split("/")
         for depth in range(1, len(steps) + 1):
-            path = "/".join(steps[:depth])
-            mass[path] = mass.get(path, 0) + int(chars)
-            if depth < len(steps) or spans[vector] >= TEMPLATE_PAGES * pages:
-                template.add(path)
+            mass["/".join(steps[:depth])] += int(chars)
+    template = set(roles[roles["template"]]["role"])
     main = ""
     while True:
         inner = [p for p in template if p.rpartition("/")[0] == main and p != main
                  and p.rpartition("/")[2].partition(".")[0] not in SELF_CLOSING | {"h1", "h2", "h3", "ul", "ol", "blockquote"}]
         top = max(inner, key=lambda p: (mass[p], p), default=None)
-        if top is None or mass[top] < mass.get(main, 0) or not mass[top]:
+        if top is None or mass[top] < mass[main] or not mass[top]:
             break
         main = top
-    main = _with_title(_whole_article(main), roles["role"])
-    return main, [f for f in fixed if not (_lies_in(f, main) and HEADINGS.intersection(_elements(f[len(main):])))]
+    main = _with_title(_whole_article(main), roles[roles["texts"] > 0]["role"])
+    return main, sorted(r for r in dropped if not (_lies_in(r, main) and HEADINGS.intersection(_elements(r[len(main):]))))
 
 
 def _lies_in(role: str, path: str) -> bool:
@@ -276,29 +292,45 @@ def _whole_article(path: str) -> str:
     return "/".join(steps[:min((names.index(n) for n in ("article", "main") if n in names), default=len(steps)) + 1])
 
 
-def deduce_templates(pages: DataFrame, key: str = "page_id", html: str = "html") -> DataFrame:
-    """host, main, fixed: each host's template, from the occurrence vectors of its roles.
+def template_tokens(tokens: DataFrame) -> DataFrame:
+    """host, token, role, is_text, chars, texts, template: the tokens of each host, and which are its template's.
 
-    ``pages`` has a host column. A role's vector over all pages of a host is kept as a sum of
-    hashes of page and number, so no host's pages ever come together in one task.
+    A token's vector over all pages of a host is kept as a sum of hashes of page and number, so no
+    host's pages ever come together in one task. Tokens with equal vectors are a class. Those that
+    have the same place in it on every page are in order; two make a class valid.
     """
-    ship_package(pages.sparkSession)
-    roles = page_roles(pages, key, html)
-    bodies = roles.groupBy("host", "role", "body").agg(
-        F.sum(F.xxhash64("id", "times").bitwiseAND(F.lit((1 << 31) - 1))).alias("vector"),
-        F.count("*").alias("pages"), F.sum("chars").alias("chars"),
-        F.min("print").alias("least"), F.max("print").alias("most"))
-    vectors = bodies.groupBy("host", "role").agg(
-        F.sum("vector").alias("vector"), F.sum("pages").alias("pages"), F.sum("chars").alias("chars"),
-        ((F.min("least") == F.max("most")) & (F.count("*") >= FIXED_PAGES)).alias("fixed"))
-    known = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
+    tokens = tokens.groupBy("host", "page", "token").agg(*[F.max(c).alias(c) for c in ("role", "is_text", "times", "place", "chars")])
+    pages = tokens.groupBy("host").agg(F.count_distinct("page").alias("host_pages"))
+    vectors = tokens.groupBy("host", "token").agg(
+        F.sum(F.xxhash64("page", "times").bitwiseAND(F.lit((1 << 31) - 1))).alias("vector"), F.count("*").alias("pages"),
+        F.max("role").alias("role"), F.max("is_text").alias("is_text"), F.sum("chars").alias("chars"), F.sum("times").alias("texts"))
+    vectors = vectors.join(pages, "host").where(F.col("pages") >= LEAST_PAGES * F.col("host_pages"))
+    spanning = vectors.where((F.col("pages") >= TEMPLATE_PAGES * F.col("host_pages"))
+                             & (~F.col("is_text") | (F.col("pages") >= FIXED_PAGES))).select("host", "token", "vector")
+    place = F.row_number().over(Window.partitionBy("host", "page", "vector").orderBy("place", "is_text", "role", "token"))
+    ordered = (tokens.select("host", "page", "token", "place", "is_text", "role").join(spanning, ["host", "token"])
+               .withColumn("rank", place).groupBy("host", "vector", "token")
+               .agg((F.min("rank") == F.max("rank")).alias("steady")).where("steady"))
+    valid = ordered.groupBy("host", "vector").agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
+    template = ordered.join(valid, ["host", "vector"]).select("host", "token", F.lit(True).alias("template"))
+    return vectors.where(~F.col("is_text") | (F.col("pages") >= FIXED_PAGES)).join(template, ["host", "token"], "left").select(
+        "host", "token", "role", "is_text", "chars", "texts", F.coalesce("template", F.lit(False)).alias("template"))
+
+
+def deduce_templates(pages: DataFrame, html: str = "html") -> DataFrame:
+    """host, main, fixed: each host's template (see choose_main). ``pages`` has a host column."""
+    spark = pages.sparkSession
+    ship_package(spark)
+    folder = job_dir(spark, "templates")
+    page_tokens(pages, html).write.parquet(f"{folder}/tokens")
 
     def choose(group: pd.DataFrame) -> pd.DataFrame:
-        main, fixed = choose_main(group, int(group["host_pages"].iloc[0]))
+        main, fixed = choose_main(group)
         return pd.DataFrame({"host": [group["host"].iloc[0]], "main": [main], "fixed": [fixed]})
 
-    return vectors.join(known, "host").groupBy("host").applyInPandas(
-        choose, "host string, main string, fixed array<string>")
+    (template_tokens(spark.read.parquet(f"{folder}/tokens")).groupBy("host")
+     .applyInPandas(choose, "host string, main string, fixed array<string>").write.parquet(f"{folder}/hosts"))
+    return spark.read.parquet(f"{folder}/hosts")
 
 
 def article_text(html: str, main: str, fixed: set[str]) -> str:
@@ -312,20 +344,24 @@ def article_text(html: str, main: str, fixed: set[str]) -> str:
     return " ".join(inside or anywhere)
 
 
-def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
+def extract_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Add text, the page's main text, and n_chars, its code points.
 
     Pages of one host share a template; those without a host in their URL share one too. A
-    null or empty page has an empty text. Keys must be whole numbers.
+    null or empty page has an empty text. Repeated rows are pages of their own. Columns of
+    ``pages`` named text or n_chars are replaced.
     """
-    hosted = pages.withColumn("host", F.coalesce(F.regexp_extract(F.lower(url), r"^[a-z]+://([^/?#]+)", 1), F.lit("")))
-    templates = deduce_templates(hosted, key, html)
+    host = F.coalesce(F.regexp_extract(F.lower(url), r"^[a-z]+://([^/?#]+)", 1), F.lit(""))
+    templates = deduce_templates(pages.select(host.alias("host"), F.col(html).alias("html")))
+    size = templates.agg(F.sum(F.length("main") + F.length(F.concat_ws("", "fixed")) + 100)).first()[0] or 0
+    known = templates.select(F.struct("host", "main", "fixed").alias("_template"))
 
     @F.pandas_udf("string")
     def text(html: pd.Series, main: pd.Series, fixed: pd.Series) -> pd.Series:
         return pd.Series([article_text(h or "", m or "", set(f if f is not None else ()))
                           for h, m, f in zip(html, main, fixed)], dtype=object)
 
-    kept = [c for c in pages.columns if c not in ("text", "n_chars")]
-    return (hosted.join(templates, "host", "left").select(*kept, text(html, "main", "fixed").alias("text"))
+    kept = [F.col(f"`{c}`") for c in pages.columns if c.lower() not in ("text", "n_chars")]
+    return (pages.join(F.broadcast(known) if size <= SENT_BYTES else known, host == F.col("_template.host"), "left")
+            .select(*kept, text(F.col(html), *[F.col(f"_template.{c}") for c in ("main", "fixed")]).alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))

@@ -122,6 +122,37 @@ def test_titles_that_repeat_or_are_links_are_kept(spark):
     assert page_texts(spark, copies)[0].startswith("A short note")
 
 
+PLAIN_SITE = ("<body><div class='qa'><div>Start</div><div>Our shops</div><a href='/{0}'>Next {0}</a></div><div class='qb'>Closed on "
+              "Sunday</div><div class='qc'><div class='qd'>Head {0}</div><p>Text {0} that goes on, and so much of it that all "
+              "other parts of the page are short beside it</p></div><div class='qe'>Write to us</div></body>")
+
+
+def test_template_is_found_without_telling_names(spark):
+    for k, text in enumerate(page_texts(spark, [PLAIN_SITE.format(k) for k in range(5)])):
+        assert text.startswith(f"Head {k} Text {k} that") and text.endswith("beside it")
+
+
+def test_template_rests_on_equal_occurrence_vectors(spark):
+    pages = spark.createDataFrame([("h", PLAIN_SITE.format(k)) for k in range(5)], "host string, html string")
+    tokens = page_text.page_tokens(pages, "html").persist()
+
+    def texts(found):
+        return {r["token"] for r in page_text.template_tokens(found).where("is_text AND template").collect()}
+
+    repeated = {page_text.text_token(f"/body/{path}", text) for path, text in (
+        ("div.qa/div", "Start"), ("div.qa/div", "Our shops"), ("div.qb", "Closed on Sunday"), ("div.qe", "Write to us"))}
+    assert texts(tokens) == repeated
+    assert texts(tokens.withColumn("times", F.pmod(F.xxhash64("token"), F.lit(1_000_003)))) == set()
+
+
+def test_page_columns_may_have_any_name(spark):
+    page = spark.createDataFrame([(1, "http://a/x", "<p>text", 1, 2, 3, 4)], "page_id long, url string, html string, main int, "
+                                 "fixed int, host int, links int")
+    found = page_text.extract_text(page).first()
+    assert (found["main"], found["fixed"], found["host"], found["links"], found["text"]) == (1, 2, 3, 4, "text")
+    assert page_text.extract_text(page.limit(0)).collect() == []
+
+
 def test_less_than_signs_after_the_last_tag_are_text():
     # The pages are cut off on purpose.
     for page in ("if a < b then c <3", "<p>if a < b then c <3", "<p>if a < b then c <3<a href='x", "if a < b then c <3</di"):
@@ -246,3 +277,16 @@ def test_pipeline_stages_on_few_and_no_documents(spark, tmp_path):
     empty = spark.createDataFrame([], columns)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, str(tmp_path)).count() == 0
+
+
+def test_pipeline_stages_keep_columns_of_any_name(spark, tmp_path):
+    rng = random.Random(7)
+    own = ["score", "lang_pred", "size", "sort_key", "before", "taken", "component_id", "item_id", "held", "_at", "_row"]
+    docs = spark.createDataFrame([(k, sentence(rng, 60), "en", f"s{k % 2}", 1) for k in range(20)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    docs = docs.withColumns({name: F.lit(f"own {name}") for name in own})
+    spark.createDataFrame([(1, sentence(rng, 20))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for k, (_, stage) in enumerate(corpus_pipeline.STAGES):
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns + (["shard", "slot"] if k == 4 else [])
+        assert {tuple(r) for r in kept.select(own).collect()} == {tuple(f"own {name}" for name in own)}
