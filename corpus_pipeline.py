@@ -6,7 +6,7 @@ session, the documents that the stage before kept and the folder of the other ta
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.llm import contamination, language, mixing, near_duplicates, sharding
@@ -18,11 +18,16 @@ LEAST_LANGUAGE_SHARE = 0.25
 SHARDS = 40
 
 
+def _whole() -> Column:
+    """A document's own columns, packed while an operator adds others, which may have the same names."""
+    return F.struct("*").alias("document")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Reject documents without letters and those in no known language."""
-    found = language.identify_languages(docs, language.fit_language_model(docs))
+    found = language.identify_languages(docs.select(_whole(), "text"), language.fit_language_model(docs))
     return (found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SHARE))
-            .select(docs.columns))
+            .select("document.*"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,12 +47,12 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the shard and the place in it to every document."""
-    keyed = docs.withColumns({"size": sharding.byte_size(F.col("text")),
-                              "sort_key": sharding.order_key(F.col("text"), F.col("doc_id"))})
+    """Add the shard and the place in it to every document; columns of these names are replaced."""
+    keyed = docs.drop("shard", "slot").select(
+        _whole(), sharding.byte_size(F.col("text")).alias("size"), sharding.order_key(F.col("text"), F.col("doc_id")).alias("sort_key"))
     folder = job_dir(spark, "sharding")
     keyed.select("size", "sort_key").write.parquet(folder)
-    return sharding.assign_shards(keyed, spark.read.parquet(folder), SHARDS)
+    return sharding.assign_shards(keyed, spark.read.parquet(folder), SHARDS).select("document.*", "shard", "slot")
 
 
 STAGES = [

@@ -61,7 +61,7 @@ def job_dir(spark: SparkSession, job: str) -> str:
 
 #: Bytes of rows that a Python worker gets at a time. Texts and pages can be long, and a
 #: worker needs several times this much memory.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 
 _SHIPPED: set[str] = set()
 
