@@ -1,4 +1,4 @@
-"""Delivery of logs and shop changes through the message topics."""
+"""Live jobs run over all landed logs and shop changes: topics, sessions and sales."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoppulse.plans.serving import feeds
 from shoppulse.session import job_dir
-from shoppulse.streaming import sessions, topics
+from shoppulse.streaming import sales, sessions, topics
 
 
 def deliver(spark: SparkSession, logs: DataFrame, changes: DataFrame, out: str) -> None:
@@ -37,3 +37,11 @@ def device_sessions_stream(spark: SparkSession, data_dir: str, out: str | None =
     logs, _ = feeds(spark, data_dir)
     sessions.device_sessions_stream(logs, folder, f"{folder}/progress", "available_now").awaitTermination()
     return sessions.read_sessions(spark, folder)
+
+
+def sale_detail_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The sales table that the live job leaves: order lines with their order and buyer."""
+    folder = out or job_dir(spark, "sales")
+    _, changes = feeds(spark, data_dir)
+    sales.sale_detail_stream(changes, folder, f"{folder}/progress", "available_now").awaitTermination()
+    return sales.read_sales(spark, folder)
