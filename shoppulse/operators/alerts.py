@@ -143,6 +143,26 @@ def alert_documents(events: DataFrame, window: str = WINDOW, slide: str = SLIDE)
             .select("alert_id", "mid", "uids", "item_ids", "events", "ts"))
 
 
+def raised_by(events: DataFrame, window: str = WINDOW, slide: str = SLIDE) -> DataFrame:
+    """alert_id, mid, raised_seq: the earliest log by which one of the alert's windows held enough accounts.
+
+    Windows meet coupons by device and stretches of the window's length. Of each window, only the
+    first log of the deciding account is kept.
+    """
+    length = _duration_ms(window)
+    broken = alerting_windows(events, window, slide).select("mid", "window_end", F.explode(F.sequence(
+        F.floor((F.col("window_end") - length) / length), F.floor((F.col("window_end") - 1) / length))).alias("stretch"))
+    coupons = events.where(_is(COUPON) & F.col("uid").isNotNull()).select(
+        "mid", "uid", "seq", epoch_ms(F.col("received_at")).alias("at"), F.floor(epoch_ms(F.col("received_at")) / length).alias("stretch"))
+    held = broken.join(coupons, ["mid", "stretch"]).where(
+        (F.col("at") >= F.col("window_end") - length) & (F.col("at") < F.col("window_end")))
+    firsts = held.groupBy("mid", "window_end", "uid").agg(F.min("seq").alias("seq"))
+    nth = F.row_number().over(Window.partitionBy("mid", "window_end").orderBy("seq"))
+    complete = firsts.withColumn("nth", nth).where(F.col("nth") <= MIN_ACCOUNTS).where(F.col("nth") == MIN_ACCOUNTS)
+    return (complete.groupBy(minute_key(F.col("mid"), F.col("window_end")).alias("alert_id"), "mid")
+            .agg(F.min("seq").alias("raised_seq")))
+
+
 def daily_alerts(docs: DataFrame) -> DataFrame:
     """alert_date, alerts, devices per UTC date of the alert time."""
     d = docs.select(F.date_format(F.timestamp_millis(F.col("ts")), "yyyy-MM-dd")

@@ -18,8 +18,8 @@ def replay_counts(df: DataFrame, source: str) -> DataFrame:
                       (F.col("total_rows") - F.col("distinct_seq")).alias("extra_rows"))
 
 
-def lateness(raw: DataFrame, block: int = LATENESS_BLOCK) -> DataFrame:
-    """Per UTC date: rows and how many land more than 10 s, 10 min and 1 h late.
+def landing_lags(raw: DataFrame, block: int = LATENESS_BLOCK) -> DataFrame:
+    """seq, received_at and lag_us, how late each log landed.
 
     A row's lag is the largest received_at among rows with a smaller seq minus its
     own. The running maximum in seq order is split in two levels: a window inside
@@ -37,7 +37,12 @@ def lateness(raw: DataFrame, block: int = LATENESS_BLOCK) -> DataFrame:
     ahead = F.greatest(F.col("inner_max"), F.col("prior_max"))
     lag_us = F.greatest(F.coalesce(F.unix_micros(ahead) - F.unix_micros(F.col("received_at")),
                                    F.lit(0)), F.lit(0))
-    rows = rows.select(utc_day(F.col("received_at")).alias("log_date"), lag_us.alias("lag_us"))
+    return rows.select("seq", "received_at", lag_us.alias("lag_us"))
+
+
+def lateness(raw: DataFrame, block: int = LATENESS_BLOCK) -> DataFrame:
+    """Per UTC date: rows and how many land more than 10 s, 10 min and 1 h late."""
+    rows = landing_lags(raw, block).select(utc_day(F.col("received_at")).alias("log_date"), "lag_us")
     return rows.groupBy("log_date").agg(
         F.count("*").alias("rows"),
         F.count(F.when(F.col("lag_us") > 10 * 1_000_000, 1)).alias("late_10s"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoppulse.operators import alerts as AL
 from shoppulse.operators import logs as L
+from shoppulse.operators.traffic import landing_lags
 from shoppulse.sinks.tables import current_version, write_version
 from shoppulse.session import use_utc
 from shoppulse.sources import tables as T
@@ -78,6 +79,13 @@ def _index(spark: SparkSession, data_dir: str, index_out: str | None) -> DataFra
     return T.alert_docs(spark, data_dir) if written is None else written
 
 
+def alert_promptness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every stored alert the log whose landing completed it, and how late that log was."""
+    raised = AL.raised_by(_events(spark, data_dir, dedup=False))
+    lags = landing_lags(T.app_logs(spark, data_dir)).select(F.col("seq").alias("raised_seq"), F.floor(F.col("lag_us") / 1000).alias("lag_ms"))
+    return raised.join(lags, "raised_seq").select("alert_id", "mid", "raised_seq", "lag_ms")
+
+
 def alerts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = alert_once_per_minute(spark, data_dir)
     return AL.daily_alerts(stored)
