@@ -50,9 +50,11 @@ def dau_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dau_total(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
-    """Distinct devices active on one day (0 when none); only that day's logs are parsed."""
+    """Distinct devices active on one day (0 when none); only that day's logs are read."""
     use_utc(spark)
-    logs = T.app_logs(spark, data_dir).where(F.to_date("received_at") == F.try_to_date(F.lit(day), "yyyy-MM-dd"))
+    start = F.try_to_date(F.lit(day), "yyyy-MM-dd")
+    logs = T.app_logs(spark, data_dir).where((F.col("received_at") >= start.cast("timestamp"))
+                                             & (F.col("received_at") < F.date_add(start, 1).cast("timestamp")))
     return A.dau_on(L.launches(logs), T.dau_seen(spark, data_dir), day)
 
 
