@@ -19,6 +19,7 @@ UPDATE = "UPDATE"
 DELETE = "DELETE"
 ORDER_TABLE = "order_info"
 USER_TABLE = "user_info"
+PAYMENT_TABLE = "payment_info"
 # Insert routes: table name -> topic.
 INSERT_ROUTES = {ORDER_TABLE: "order", USER_TABLE: "user"}
 

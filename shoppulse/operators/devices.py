@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.functions.json_body import STARTUP_TOPIC
@@ -63,6 +63,23 @@ def top_coupon_items(events: DataFrame, k: int = 10) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select("log_date", "rank", "itemid", "coupons")
 
 
+def session_slot(gap_ms: int = SESSION_GAP_MS) -> Column:
+    """The slot, gap_ms long, in which a log was received."""
+    return F.floor(F.unix_micros(F.col("received_at")) / (gap_ms * 1000))
+
+
+def with_session(slots: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Number the sessions of each device: adds session to rows of mid, slot, start and end."""
+    w = Window.partitionBy("mid").orderBy("slot")
+    prev_end = F.lag("end").over(w)
+    # A gap of more than gap_ms (at microsecond precision) starts a new session.
+    new = prev_end.isNull() | ((F.unix_micros(F.col("start")) - F.unix_micros(prev_end))
+                               > gap_ms * 1000)
+    slots = slots.withColumn("is_new", new.cast("int"))
+    return slots.withColumn("session", F.sum("is_new").over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+
 def sessions(logs: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Sessions per device: runs of logs each at most gap_ms after the previous one.
 
@@ -73,18 +90,10 @@ def sessions(logs: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     in one task. Accounts are counted distinct per session over (slot, uid) pairs.
     """
     is_launch = F.col("topic") == STARTUP_TOPIC
-    slotted = logs.withColumn("slot", F.floor(F.unix_micros(F.col("received_at")) / (gap_ms * 1000)))
-    slots = slotted.groupBy("mid", "slot").agg(
+    slotted = logs.withColumn("slot", session_slot(gap_ms))
+    slots = with_session(slotted.groupBy("mid", "slot").agg(
         F.min("received_at").alias("start"), F.max("received_at").alias("end"),
-        F.count("*").alias("logs"), F.count(F.when(is_launch, 1)).alias("launches"))
-    w = Window.partitionBy("mid").orderBy("slot")
-    prev_end = F.lag("end").over(w)
-    # A gap of more than gap_ms (at microsecond precision) starts a new session.
-    new = prev_end.isNull() | ((F.unix_micros(F.col("start")) - F.unix_micros(prev_end))
-                               > gap_ms * 1000)
-    slots = slots.withColumn("is_new", new.cast("int"))
-    slots = slots.withColumn("session", F.sum("is_new").over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        F.count("*").alias("logs"), F.count(F.when(is_launch, 1)).alias("launches")), gap_ms)
     per_session = slots.groupBy("mid", "session").agg(
         F.min("start").alias("session_start"), F.max("end").alias("session_end"),
         F.sum("logs").alias("logs"), F.sum("launches").alias("launches"))

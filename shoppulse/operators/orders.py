@@ -96,6 +96,28 @@ def order_table(records: DataFrame) -> DataFrame:
     return latest_per_id(order_rows(records))
 
 
+def placed_orders(entries: DataFrame) -> DataFrame:
+    """When each order of the order table was placed: id, user_id, create_date, total_amount, amount, placed_at.
+
+    placed_at is the executed_at of the change entry that the order's row came from.
+    """
+    rec = ch.routed_records(entries).where(F.col("topic") == "order")
+    rec = rec.select("seq", "row_index", F.col("executed_at").alias("placed_at"),
+                     *[ch.field("fields", n).alias(n) for n in ("id", "user_id", "total_amount", "create_time")])
+    rows = checked(rec).where(F.col("reason").isNull())
+    kept = ["user_id", "create_date", "total_amount", "amount", "placed_at"]
+    last = rows.withColumn("total_amount", F.trim("total_amount").cast("double")).groupBy("id").agg(
+        F.max(F.struct("seq", "row_index", *kept)).alias("o"))
+    return last.select("id", *[F.col(f"o.{n}").alias(n) for n in kept])
+
+
+def payments(entries: DataFrame) -> DataFrame:
+    """Rows inserted into the shop's payment table: order_id, paid_at (re-delivered entries repeat theirs)."""
+    kept = ch.shop_rowdata(entries).where((F.col("table_name") == ch.PAYMENT_TABLE) & (F.col("event_type") == ch.INSERT))
+    rows = ch.explode_rows(kept.select("executed_at", "rows"), ["executed_at"])
+    return rows.select(last_value(F.col("after"), "order_id").alias("order_id"), F.col("executed_at").alias("paid_at"))
+
+
 def order_changes(entries: DataFrame) -> DataFrame:
     """Kept row changes of the order_info table: seq, row_index, event_type, executed_at, images."""
     kept = ch.shop_rowdata(entries).where(F.col("table_name") == ch.ORDER_TABLE)
@@ -142,6 +164,25 @@ def status_history(entries: DataFrame) -> DataFrame:
                         F.col("executed_at").alias("valid_from"), "valid_to")
 
 
+def disagreements(table: DataFrame, state: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Orders on which the order table and the shop database disagree, each with a finding.
+
+    table: see ``order_table``; state: see ``current_state``; rejects: see ``rejected``. Findings are
+    deleted (only the table has the order), rejected or never_inserted (only the database has it,
+    with or without a rejected record) and amount (the database's amount is unusable or another one).
+    """
+    ours = table.select("id", "create_date", F.col("total_amount").alias("table_amount"), "amount", F.lit(True).alias("listed"))
+    theirs = state.select("id", F.col("total_amount").alias("database_amount"), F.lit(True).alias("stored"))
+    refused = rejects.where(F.col("id").isNotNull()).select("id").distinct().withColumn("refused", F.lit(True))
+    both = ours.join(theirs, "id", "full").join(refused, "id", "left")
+    same = F.coalesce(of.exact_amount(F.col("database_amount")) == F.col("amount"), F.lit(False))
+    finding = (F.when(F.col("stored").isNull(), F.lit("deleted"))
+               .when(F.col("listed").isNull(), F.when(F.col("refused"), F.lit("rejected")).otherwise(F.lit("never_inserted")))
+               .when(~same, F.lit("amount")))
+    return (both.select("id", finding.alias("finding"), "create_date", "table_amount", "database_amount")
+            .where(F.col("finding").isNotNull()))
+
+
 def status_transitions(entries: DataFrame) -> DataFrame:
     """Per (change_date, from_status, to_status): updates that changed order_status."""
     rows = ch.one_per_seq(ch.shop_rowdata(entries)

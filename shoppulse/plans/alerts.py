@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from shoppulse.operators import alerts as AL
 from shoppulse.operators import logs as L
+from shoppulse.operators.reviews import latest_verdicts, pending_evidence
 from shoppulse.operators.traffic import landing_lags
+from shoppulse.plans.orders import order_table
 from shoppulse.sinks.tables import current_version, write_version
 from shoppulse.session import use_utc
 from shoppulse.sources import tables as T
@@ -101,7 +103,6 @@ def coupon_burst_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_review_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviewed devices per verdict and how many of them the rule alerted."""
-    from shoppulse.operators.reviews import latest_verdicts
     verdicts = latest_verdicts(T.device_reviews(spark, data_dir))
     alerted = alert_once_per_minute(spark, data_dir).select("mid").distinct() \
         .withColumn("alerted", F.lit(1))
@@ -121,5 +122,12 @@ def alert_index_compaction(spark: SparkSession, data_dir: str, index_out: str |
 
 def alerted_account_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the accounts named in coupon-abuse alerts have ordered."""
-    from shoppulse.plans.orders import order_table
     return AL.account_orders(coupon_alerts(spark, data_dir), order_table(spark, data_dir))
+
+
+def pending_review_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the stored tables tell about each device that awaits a fraud verdict: alerts, accounts and orders."""
+    use_utc(spark)
+    logs = L.device_logs(T.app_logs(spark, data_dir))
+    return pending_evidence(T.device_reviews(spark, data_dir), AL.compacted(T.alert_batches(spark, data_dir)),
+                            logs.select("mid", "uid"), order_table(spark, data_dir))

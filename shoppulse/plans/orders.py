@@ -90,6 +90,12 @@ def order_current_state(spark: SparkSession, data_dir: str, out: str | None = No
     return replace_table(state, out, cluster_by=["id"]) if out else state
 
 
+def order_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders on which the dashboard's order table and the shop database disagree, to correct reported revenue."""
+    records = order_records(spark, data_dir)
+    return O.disagreements(O.order_table(records), O.current_state(_changes(spark, data_dir)), O.rejected(records))
+
+
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.status_transitions(_changes(spark, data_dir))
 

@@ -416,3 +416,99 @@ SELECT request_id, req_date, strftime(CAST(req_date AS DATE) - INTERVAL 1 DAY, '
 FROM r WHERE regexp_full_match(req_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
   AND try_strptime(req_date, '%Y-%m-%d') IS NOT NULL
 """
+
+# The logs of LOGS_CTE beside the change feed of CHANGES_CTE, with when each order was placed.
+LOGS_AND_CHANGES_CTE = LOGS_CTE + "," + CHANGES_CTE.strip().removeprefix("WITH") + """
+, placed AS (SELECT o.*, e.executed_at AS placed_at FROM otable o JOIN ent e USING (seq))
+"""
+
+RELATED_ITEMS = LOGS_CTE + """
+, d AS (SELECT * FROM f WHERE mid IS NOT NULL),
+g AS (
+  SELECT *, CASE WHEN epoch_us(received_at) - epoch_us(lag(received_at) OVER w) <= 1800000000 THEN 0 ELSE 1 END AS is_new
+  FROM d WINDOW w AS (PARTITION BY mid ORDER BY received_at, seq)
+),
+s AS (SELECT *, sum(is_new) OVER (PARTITION BY mid ORDER BY received_at, seq) AS session FROM g),
+i AS (SELECT DISTINCT mid, session, itemid FROM s WHERE topic = 'event' AND itemid IS NOT NULL),
+p AS (
+  SELECT a.itemid, b.itemid AS related_itemid, count(*) AS sessions
+  FROM i a JOIN i b ON a.mid = b.mid AND a.session = b.session AND a.itemid <> b.itemid GROUP BY ALL
+)
+SELECT itemid, row_number() OVER w AS rank, related_itemid, sessions FROM p
+WINDOW w AS (PARTITION BY itemid ORDER BY sessions DESC, related_itemid) QUALIFY rank <= 10
+"""
+
+ORDER_LAUNCH_CREDIT = LOGS_AND_CHANGES_CTE + """
+, l AS (SELECT * FROM f WHERE topic = 'startup'),
+c AS (
+  SELECT p.id, arg_max(l, (l.received_at, l.seq)) AS l
+  FROM placed p JOIN l ON l.uid = p.user_id AND l.received_at <= p.placed_at GROUP BY p.id
+)
+SELECT p.id, p.create_date, CAST(p.amount AS DOUBLE) AS total_amount, c.l.seq AS launch_seq, c.l.ch, c.l.area, c.l.os, c.l.vs
+FROM placed p LEFT JOIN c USING (id)
+"""
+
+PURCHASE_FUNNEL_DAILY = LOGS_AND_CHANGES_CTE + """
+, t AS (
+  SELECT uid, log_date, received_at AS done_at, CASE WHEN topic = 'startup' THEN 1 WHEN evid = 'clickItem' THEN 2 ELSE 3 END AS step
+  FROM f WHERE uid IS NOT NULL AND (topic = 'startup' OR evid IN ('clickItem', 'addCart'))
+),
+s1 AS (SELECT uid, log_date, min(done_at) AS done_at FROM t WHERE step = 1 GROUP BY ALL),
+s2 AS (SELECT uid, log_date, min(t.done_at) AS done_at FROM t JOIN s1 USING (uid, log_date) WHERE step = 2 AND t.done_at >= s1.done_at GROUP BY ALL),
+s3 AS (SELECT uid, log_date, min(t.done_at) AS done_at FROM t JOIN s2 USING (uid, log_date) WHERE step = 3 AND t.done_at >= s2.done_at GROUP BY ALL),
+s4 AS (
+  SELECT s3.uid, s3.log_date, p.id, p.placed_at FROM s3 JOIN placed p ON p.user_id = s3.uid AND p.placed_at >= s3.done_at
+  AND strftime(p.placed_at AT TIME ZONE 'UTC', '%Y-%m-%d') = s3.log_date
+),
+payrows AS (
+  SELECT executed_at, unnest(rows)."after" AS after FROM kept WHERE table_name = 'payment_info' AND event_type = 'INSERT'
+),
+pay AS (SELECT executed_at AS done_at, list_filter(after, lambda x: x.name = 'order_id')[-1].value AS id FROM payrows),
+s5 AS (
+  SELECT DISTINCT s4.uid, s4.log_date FROM s4 JOIN pay ON pay.id = s4.id AND pay.done_at >= s4.placed_at
+  AND strftime(pay.done_at AT TIME ZONE 'UTC', '%Y-%m-%d') = s4.log_date
+)
+SELECT d.log_date, count(*) AS launched, (SELECT count(*) FROM s2 WHERE s2.log_date = d.log_date) AS clicked,
+       (SELECT count(*) FROM s3 WHERE s3.log_date = d.log_date) AS carted,
+       (SELECT count(DISTINCT uid) FROM s4 WHERE s4.log_date = d.log_date) AS ordered,
+       (SELECT count(*) FROM s5 WHERE s5.log_date = d.log_date) AS paid
+FROM s1 d GROUP BY d.log_date
+"""
+
+PENDING_REVIEW_EVIDENCE = LOGS_AND_CHANGES_CTE + """
+, v AS (
+  SELECT mid, arg_max(lower(trim(verdict)), (reviewed_at, review_id)) AS verdict
+  FROM device_reviews WHERE lower(trim(verdict)) IN ('fraud', 'ok') GROUP BY mid
+),
+w AS (SELECT DISTINCT write_id, doc_id, mid, ts FROM alert_batches),
+docs AS (SELECT mid, ts FROM w WHERE doc_id IS NULL OR write_id = (SELECT max(write_id) FROM w x WHERE x.doc_id = w.doc_id)),
+acc AS (SELECT DISTINCT mid, uid FROM f WHERE mid IS NOT NULL AND uid IS NOT NULL),
+o AS (SELECT acc.mid, count(*) AS orders, sum(amount) AS amount FROM acc JOIN otable ON user_id = uid GROUP BY acc.mid)
+SELECT r.review_id, r.mid, r.reviewed_at, v.verdict AS last_verdict,
+       (SELECT count(*) FROM docs WHERE docs.mid = r.mid) AS alerts, (SELECT max(ts) FROM docs WHERE docs.mid = r.mid) AS last_alert_ts,
+       (SELECT count(*) FROM acc WHERE acc.mid = r.mid) AS accounts, coalesce(o.orders, 0) AS orders, CAST(o.amount AS DOUBLE) AS amount
+FROM device_reviews r LEFT JOIN v ON v.mid = r.mid LEFT JOIN o ON o.mid = r.mid WHERE r.verdict IS NULL
+"""
+
+ORDER_TABLE_AUDIT = CHANGES_CTE + """
+, ch AS (
+  SELECT seq, i AS pos, event_type, CASE WHEN event_type = 'DELETE' THEN rows[i]."before" ELSE rows[i]."after" END AS image
+  FROM kept, range(1, len(rows) + 1) AS r(i) WHERE table_name = 'order_info' AND event_type IN ('INSERT', 'UPDATE', 'DELETE')
+),
+named AS (
+  SELECT seq, pos, event_type, list_filter(image, lambda x: x.name = 'id')[-1].value AS id,
+         list_filter(image, lambda x: x.name = 'total_amount')[-1].value AS amount FROM ch
+),
+state AS (
+  SELECT id, amount AS database_amount FROM named WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC, pos DESC) = 1 AND event_type <> 'DELETE'
+)
+SELECT id, CASE WHEN s.id IS NULL THEN 'deleted'
+                WHEN o.id IS NULL THEN CASE WHEN id IN (SELECT id FROM chk WHERE reason IS NOT NULL AND id IS NOT NULL)
+                                            THEN 'rejected' ELSE 'never_inserted' END
+                ELSE 'amount' END AS finding,
+       o.create_date, CAST(o.amount AS DOUBLE) AS table_amount, s.database_amount
+FROM otable o FULL JOIN state s USING (id)
+WHERE o.id IS NULL OR s.id IS NULL OR NOT coalesce(regexp_full_match(trim(s.database_amount, ' '), '-?[0-9]+(\\.[0-9]+)?')
+      AND TRY_CAST(trim(s.database_amount, ' ') AS DECIMAL(38, 9)) = o.amount, false)
+"""

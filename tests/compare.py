@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["app_logs", "db_changes", "dau_seen", "alert_docs", "device_reviews",
+TABLES = ["app_logs", "db_changes", "dau_seen", "alert_docs", "alert_batches", "device_reviews",
           "dashboard_requests"]
 
 
