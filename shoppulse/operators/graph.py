@@ -96,31 +96,33 @@ def resolve_roots(links: DataFrame) -> DataFrame:
                         .alias("depth"))
 
 
-def spread_risk(nodes: DataFrame, edges: DataFrame, tolerance: float = 0.005) -> DataFrame:
+def spread_risk(nodes: DataFrame, edges: DataFrame, tolerance: float = 0.005, steps: int = 5) -> DataFrame:
     """node, risk: what flows from marked nodes over the links of a graph.
 
     nodes: ``node`` (unique) and ``start`` (1 for marked nodes, else 0); edges: distinct ``a``, ``b``
     between them, each link once and none to itself. The risks solve risk = start / 2 + half the sum
-    over all linked nodes of their risk by their number of links. Every round adds what arrives over
-    one link more. Weighted by links, what is still under way halves each round, which bounds the
-    error of every single node; rounds end when it is below ``tolerance`` of each node's own risk and
-    no further node is reached. Nodes that no chain of links joins to a marked one keep exactly 0.
+    over all linked nodes of their risk by their number of links. Every step lets risk flow one link
+    further; a round stores the state after ``steps`` of them. Weighted by links, what has yet to
+    arrive halves each step, which bounds the error of every single node. Rounds end when it is below
+    ``tolerance`` of each node's own risk and no further node is reached. Nodes that no chain of links
+    joins to a marked one keep exactly 0.
     """
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    links = both.groupBy("a").agg(F.count("*").alias("links"))
-    both = both.checkpoint()
-    state = (nodes.join(links.withColumnRenamed("a", "node"), "node", "left")
-             .select("node", "links", (F.col("start") / 2).alias("risk"), (F.col("start") / 2).alias("fresh")).checkpoint())
-    reached = 0
-    while True:
-        measured = state.agg(F.count(F.when(F.col("risk") > 0, 1)), F.sum(F.col("fresh") * F.col("fresh") / F.col("links")),
-                             F.max(F.when(F.col("risk") > 0, F.sqrt("links") / F.col("risk")))).first()
-        found, moving, weakest = measured[0], measured[1] or 0.0, measured[2] or 0.0
-        if moving == 0 or (found == reached and moving ** 0.5 * weakest <= tolerance):
-            return state.select("node", "risk")
+    links = both.groupBy(F.col("a").alias("node")).agg(F.count("*").alias("links")).checkpoint()
+    flows = both.join(links.withColumnRenamed("node", "a"), "a").select("a", "b", (0.5 / F.col("links")).alias("share")).checkpoint()
+    marked = nodes.where(F.col("start") > 0).select("node", (F.col("start") / 2).alias("risk")).checkpoint()
+    ahead = marked.join(links, "node").agg(F.sum(F.col("risk") * F.col("risk") / F.col("links"))).first()[0] or 0.0
+    risk, reached, left = marked, 0, ahead ** 0.5
+    while left > 0:
+        for _ in range(steps):
+            arrived = flows.join(risk.withColumnRenamed("node", "a"), "a").select(
+                F.col("b").alias("node"), (F.col("risk") * F.col("share")).alias("risk"))
+            risk = arrived.unionByName(marked).groupBy("node").agg(F.sum("risk").alias("risk"))
+            left /= 2
+        risk = risk.checkpoint()
+        found, weakest = risk.where(F.col("risk") > 0).join(links, "node").agg(
+            F.count("*"), F.max(F.sqrt("links") / F.col("risk"))).first()
+        if found == reached and left * weakest <= tolerance:
+            break
         reached = found
-        sent = state.where(F.col("fresh") > 0).select(F.col("node").alias("a"), (F.col("fresh") / F.col("links") / 2).alias("part"))
-        arrived = both.join(sent, "a").groupBy(F.col("b").alias("node")).agg(F.sum("part").alias("part"))
-        fresh = F.coalesce("part", F.lit(0.0))
-        state = state.join(arrived, "node", "left").select("node", "links", (F.col("risk") + fresh).alias("risk"),
-                                                           fresh.alias("fresh")).checkpoint()
+    return nodes.join(risk, "node", "left").select("node", F.coalesce("risk", F.lit(0.0)).alias("risk"))
