@@ -55,6 +55,13 @@ SELECT seq, mid, uid, appid, area, os, ch, type, evid, pgid, npgid, itemid, ts
 FROM f WHERE topic = 'event'
 """
 
+STARTUP_DATE_HOUR = LOGS_CTE + "SELECT seq, log_date, log_hour FROM f WHERE topic = 'startup'"
+
+EVENT_DATE_TIME = LOGS_CTE + """
+SELECT seq, log_date, log_hour, strftime(received_at AT TIME ZONE 'UTC', '%H:%M:%S') AS log_time
+FROM f WHERE topic = 'event'
+"""
+
 LOG_ROUTE_BY_TYPE = LOGS_CTE + "SELECT seq, topic FROM f"
 
 LOG_BODY_REJECTS = """
