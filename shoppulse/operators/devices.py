@@ -80,27 +80,37 @@ def with_session(slots: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
 
-def sessions(logs: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Sessions per device: runs of logs each at most gap_ms after the previous one.
+def account_slots(logs: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Per (mid, slot, uid): start, end, logs, launches. Sessions can be told from these rows alone.
 
-    Logs are first summarised per (mid, slot) with slots gap_ms long: any two logs of
-    one slot are less than gap_ms apart, so a slot never splits. Only slot
-    summaries, bounded by the time span rather than the traffic, are ordered per
-    device; a device sending a third of all logs therefore never sorts its raw logs
-    in one task. Accounts are counted distinct per session over (slot, uid) pairs.
+    Any two logs of one slot are less than gap_ms apart, so a session never splits a slot.
     """
     is_launch = F.col("topic") == STARTUP_TOPIC
-    slotted = logs.withColumn("slot", session_slot(gap_ms))
-    slots = with_session(slotted.groupBy("mid", "slot").agg(
+    return logs.groupBy("mid", session_slot(gap_ms).alias("slot"), "uid").agg(
         F.min("received_at").alias("start"), F.max("received_at").alias("end"),
-        F.count("*").alias("logs"), F.count(F.when(is_launch, 1)).alias("launches")), gap_ms)
+        F.count("*").alias("logs"), F.count(F.when(is_launch, 1)).alias("launches"))
+
+
+def sessions_of_slots(accounts: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Sessions per device from its ``account_slots``, which are read twice.
+
+    Only slots, bounded by the time span rather than the traffic, are ordered per device; a
+    device sending a third of all logs therefore never sorts its raw logs in one task.
+    """
+    slots = with_session(accounts.groupBy("mid", "slot").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"),
+        F.sum("logs").alias("logs"), F.sum("launches").alias("launches")), gap_ms)
     per_session = slots.groupBy("mid", "session").agg(
         F.min("start").alias("session_start"), F.max("end").alias("session_end"),
         F.sum("logs").alias("logs"), F.sum("launches").alias("launches"))
-    slot_session = slots.select("mid", "slot", "session")
-    accounts = (slotted.where(F.col("uid").isNotNull()).select("mid", "slot", "uid").distinct()
-                .join(slot_session, ["mid", "slot"])
-                .groupBy("mid", "session").agg(F.count_distinct("uid").alias("accounts")))
-    out = per_session.join(accounts, ["mid", "session"], "left")
+    named = (accounts.where(F.col("uid").isNotNull()).select("mid", "slot", "uid")
+             .join(slots.select("mid", "slot", "session"), ["mid", "slot"])
+             .groupBy("mid", "session").agg(F.count_distinct("uid").alias("accounts")))
+    out = per_session.join(named, ["mid", "session"], "left")
     return out.select("mid", "session_start", "session_end", "logs", "launches",
                       F.coalesce(F.col("accounts"), F.lit(0)).alias("accounts"))
+
+
+def sessions(logs: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Sessions per device: runs of logs each at most gap_ms after the previous one."""
+    return sessions_of_slots(account_slots(logs, gap_ms), gap_ms)

@@ -36,7 +36,8 @@ def account_device_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return DV.sessions(device_logs(spark, data_dir))
+    """Sessions of every device; the logs are parsed once, into a stored summary per account and half hour."""
+    return DV.sessions_of_slots(DV.account_slots(device_logs(spark, data_dir)).checkpoint())
 
 
 def event_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -519,3 +519,115 @@ FROM otable o FULL JOIN state s USING (id)
 WHERE o.id IS NULL OR s.id IS NULL OR NOT coalesce(regexp_full_match(trim(s.database_amount, ' '), '-?[0-9]+(\\.[0-9]+)?')
       AND TRY_CAST(trim(s.database_amount, ' ') AS DECIMAL(38, 9)) = o.amount, false)
 """
+
+# Every change of an order, with the image that counts: the last one before a delete, else the one after.
+ORDER_CHANGES_CTE = CHANGES_CTE + """
+, steps AS (
+  SELECT seq, i AS pos, event_type, executed_at, event_type = 'DELETE' AS gone, rows[i]."before" AS before, rows[i]."after" AS after,
+         list_filter(CASE WHEN gone THEN before ELSE after END, lambda x: x.name = 'id')[-1].value AS id,
+         CASE WHEN NOT gone THEN list_filter(after, lambda x: x.name = 'order_status')[-1].value END AS order_status
+  FROM kept, range(1, len(rows) + 1) AS r(i) WHERE table_name = 'order_info' AND event_type IN ('INSERT', 'UPDATE', 'DELETE')
+)
+"""
+
+ORDER_CURRENT_STATE = ORDER_CHANGES_CTE + """
+SELECT id, order_status, list_filter(after, lambda x: x.name = 'total_amount')[-1].value AS total_amount,
+       list_filter(after, lambda x: x.name = 'operate_time')[-1].value AS operate_time,
+       list_filter(after, lambda x: x.name = 'tracking_no')[-1].value AS tracking_no, seq AS last_seq
+FROM steps WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC, pos DESC) = 1 AND NOT gone
+"""
+
+ORDER_STATUS_TRANSITIONS = ORDER_CHANGES_CTE + """
+SELECT strftime(executed_at AT TIME ZONE 'UTC', '%Y-%m-%d') AS change_date,
+       list_filter(before, lambda x: x.name = 'order_status')[-1].value AS from_status, order_status AS to_status, count(*) AS changes
+FROM steps
+WHERE event_type = 'UPDATE' AND len(list_filter(before, lambda x: x.name = 'order_status')) > 0
+  AND len(list_filter(after, lambda x: x.name = 'order_status')) > 0
+  AND list_filter(before, lambda x: x.name = 'order_status')[-1].value IS DISTINCT FROM order_status
+GROUP BY ALL
+"""
+
+ORDER_STATUS_HISTORY = ORDER_CHANGES_CTE + """
+, marked AS (
+  SELECT *, coalesce(lag(gone) OVER w, true) AS was_gone, lag(order_status) OVER w AS old_status
+  FROM steps WHERE id IS NOT NULL WINDOW w AS (PARTITION BY id ORDER BY seq, pos)
+),
+turns AS (
+  SELECT *, lead(executed_at) OVER (PARTITION BY id ORDER BY seq, pos) AS valid_to
+  FROM marked WHERE gone <> was_gone OR order_status IS DISTINCT FROM old_status
+)
+SELECT id, row_number() OVER (PARTITION BY id ORDER BY seq, pos) AS version, order_status, executed_at AS valid_from, valid_to
+FROM turns WHERE NOT gone
+"""
+
+# Devices, new devices and orders of every day, and the valid dashboard requests.
+DAYS_CTE = LOGS_AND_CHANGES_CTE + """
+, a AS (SELECT log_date AS day, count(DISTINCT mid) AS dau FROM active GROUP BY 1),
+n AS (SELECT day, count(*) AS new_mid FROM (SELECT mid, min(log_date) AS day FROM active GROUP BY mid) GROUP BY 1),
+o AS (
+  SELECT create_date AS day, count(*) AS orders, CAST(sum(amount) AS DOUBLE) AS amount, count(DISTINCT user_id) AS buyers
+  FROM otable GROUP BY 1
+),
+asked AS (
+  SELECT DISTINCT * FROM dashboard_requests
+  WHERE regexp_full_match(req_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(req_date, '%Y-%m-%d') IS NOT NULL
+),
+hours AS (
+  SELECT create_date AS day, map(list(create_hour), list(amount)) AS amounts
+  FROM (SELECT create_date, create_hour, CAST(sum(amount) AS DOUBLE) AS amount FROM otable GROUP BY ALL) GROUP BY 1
+)
+"""
+
+DAILY_DASHBOARD_BACKFILL = DAYS_CTE + """
+SELECT day, coalesce(dau, 0) AS dau, coalesce(new_mid, 0) AS new_mid, coalesce(orders, 0) AS orders, amount AS order_amount
+FROM a FULL JOIN o USING (day) LEFT JOIN n USING (day)
+"""
+
+DAU_VS_ORDERS_DAILY = DAYS_CTE + """
+SELECT day, dau, coalesce(orders, 0) AS orders, amount, coalesce(buyers, 0) AS buyers, coalesce(buyers, 0) / dau AS buyers_per_dau
+FROM a LEFT JOIN o USING (day)
+"""
+
+DASHBOARD_TOTALS = DAYS_CTE + """
+SELECT request_id, 1 AS position, 'dau' AS id, '新增日活' AS name, CAST(coalesce(dau, 0) AS DOUBLE) AS value
+FROM asked LEFT JOIN a ON day = req_date
+UNION ALL
+SELECT request_id, 2, 'new_mid', '新增设备', coalesce(new_mid, 0) FROM asked LEFT JOIN n ON day = req_date
+UNION ALL
+SELECT request_id, 3, 'order_amount', '新增交易额', amount FROM asked LEFT JOIN o ON day = req_date
+"""
+
+DASHBOARD_HOUR_COMPARE = DAYS_CTE + """
+SELECT request_id,
+       CASE WHEN metric_id = 'order_amount' THEN coalesce(t.amounts, CAST(MAP {} AS MAP(VARCHAR, DOUBLE))) END AS today,
+       CASE WHEN metric_id = 'order_amount' THEN coalesce(y.amounts, CAST(MAP {} AS MAP(VARCHAR, DOUBLE))) END AS yesterday
+FROM asked LEFT JOIN hours t ON t.day = req_date
+LEFT JOIN hours y ON y.day = strftime(CAST(req_date AS DATE) - INTERVAL 1 DAY, '%Y-%m-%d')
+"""
+
+HOUR_AMOUNT_MAP = DAYS_CTE + "SELECT day AS create_date, amounts FROM hours"
+
+ALERT_DEVICE_EVIDENCE = ALERT_WINDOWS_CTE + """
+SELECT mid, wstart + 300000 AS window_end,
+       coalesce(list_sort(list(DISTINCT uid) FILTER (WHERE evid = 'coupon' AND uid IS NOT NULL)), []) AS uids,
+       coalesce(list_sort(list(DISTINCT itemid) FILTER (WHERE evid = 'coupon' AND itemid IS NOT NULL)), []) AS item_ids,
+       coalesce(list(evid ORDER BY received_at, seq) FILTER (WHERE evid IS NOT NULL), []) AS events,
+       coalesce(bool_or(evid = 'clickItem'), false) AS has_click
+FROM ew GROUP BY mid, wstart
+"""
+
+ALERT_INDEX_COMPACTION = """
+SELECT write_id, doc_id, mid, uids, item_ids, events, ts FROM (SELECT DISTINCT * FROM alert_batches)
+QUALIFY doc_id IS NULL OR row_number() OVER (PARTITION BY doc_id ORDER BY write_id DESC) = 1
+"""
+
+ALERTED_ACCOUNT_ORDERS = ALERT_WINDOWS_CTE + "," + CHANGES_CTE.strip().removeprefix("WITH") + """
+, named AS (
+  SELECT DISTINCT s.alert_id, s.mid, e.uid FROM stored s JOIN ew e ON e.mid = s.mid AND e.wstart + 300000 = s.ts
+  WHERE e.evid = 'coupon' AND e.uid IS NOT NULL
+),
+bought AS (SELECT user_id AS uid, count(*) AS orders, CAST(sum(amount) AS DOUBLE) AS amount FROM otable GROUP BY 1)
+SELECT uid, count(*) AS alerts, count(DISTINCT mid) AS devices, coalesce(any_value(orders), 0) AS orders, any_value(amount) AS amount
+FROM named LEFT JOIN bought USING (uid) GROUP BY uid
+"""
