@@ -22,6 +22,18 @@ REASON_NO_MID = "no_mid"
 
 _END = "_end"
 
+# Numbers with a fraction or exponent, which the JSON reader would print anew (1.50 as 1.5). The second
+# pattern passes over whole strings, so that it only finds numbers that are the value of a key.
+_INEXACT = r":\s*+-?[0-9]++[.eE]"
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_NUMBER_OF_KEY = rf'\G((?:[^"]++|{_STRING}(?!\s*+:\s*+-?[0-9]))*+{_STRING}\s*+:\s*+)({_NUMBER})(?=\s*+[,}}])'
+
+
+def exact_numbers(value: Column) -> Column:
+    """The body with its keys' numbers as strings, where the JSON reader would change their text."""
+    return F.when(value.rlike(_INEXACT), F.regexp_replace(value, _NUMBER_OF_KEY, '$1"$2"')).otherwise(value)
+
 
 def body_fields(value: Column, names: list[str]) -> Column:
     """An array with one struct of the named keys when the text is one JSON object, else empty.
@@ -32,7 +44,7 @@ def body_fields(value: Column, names: list[str]) -> Column:
     A string comes as is, another value as its JSON text, a missing key or null as null.
     """
     fields = ", ".join(f"`{n}`: string" for n in [*names, _END])
-    whole = F.from_json(F.concat(F.lit("["), value, F.lit(f',{{"{_END}":"1"}}]')), f"array<struct<{fields}>>",
+    whole = F.from_json(F.concat(F.lit("["), exact_numbers(value), F.lit(f',{{"{_END}":"1"}}]')), f"array<struct<{fields}>>",
                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     alone = F.filter(F.array(whole), lambda a: (F.size(a) == 2) & (F.element_at(a, 2)[_END] == "1"))
     return F.filter(F.flatten(F.transform(alone, lambda a: F.slice(a, 1, 1))), lambda x: x.isNotNull())

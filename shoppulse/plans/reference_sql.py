@@ -608,13 +608,22 @@ LEFT JOIN hours y ON y.day = strftime(CAST(req_date AS DATE) - INTERVAL 1 DAY, '
 
 HOUR_AMOUNT_MAP = DAYS_CTE + "SELECT day AS create_date, amounts FROM hours"
 
-ALERT_DEVICE_EVIDENCE = ALERT_WINDOWS_CTE + """
-SELECT mid, wstart + 300000 AS window_end,
-       coalesce(list_sort(list(DISTINCT uid) FILTER (WHERE evid = 'coupon' AND uid IS NOT NULL)), []) AS uids,
-       coalesce(list_sort(list(DISTINCT itemid) FILTER (WHERE evid = 'coupon' AND itemid IS NOT NULL)), []) AS item_ids,
-       coalesce(list(evid ORDER BY received_at, seq) FILTER (WHERE evid IS NOT NULL), []) AS events,
-       coalesce(bool_or(evid = 'clickItem'), false) AS has_click
-FROM ew GROUP BY mid, wstart
+# What each device did in every sliding window.
+EVIDENCE_CTE = ALERT_WINDOWS_CTE + """
+, evidence AS (
+  SELECT mid, wstart + 300000 AS window_end,
+         coalesce(list_sort(list(DISTINCT uid) FILTER (WHERE evid = 'coupon' AND uid IS NOT NULL)), []) AS uids,
+         coalesce(list_sort(list(DISTINCT itemid) FILTER (WHERE evid = 'coupon' AND itemid IS NOT NULL)), []) AS item_ids,
+         coalesce(list(evid ORDER BY received_at, seq) FILTER (WHERE evid IS NOT NULL), []) AS events,
+         coalesce(bool_or(evid = 'clickItem'), false) AS has_click
+  FROM ew GROUP BY mid, wstart
+)
+"""
+
+ALERT_DEVICE_EVIDENCE = EVIDENCE_CTE + "SELECT * FROM evidence"
+
+COUPON_ALERTS = EVIDENCE_CTE + """
+SELECT alert_id, s.mid, uids, item_ids, events, ts FROM stored s JOIN evidence e ON e.mid = s.mid AND e.window_end = s.ts
 """
 
 ALERT_INDEX_COMPACTION = """
@@ -631,3 +640,14 @@ bought AS (SELECT user_id AS uid, count(*) AS orders, CAST(sum(amount) AS DOUBLE
 SELECT uid, count(*) AS alerts, count(DISTINCT mid) AS devices, coalesce(any_value(orders), 0) AS orders, any_value(amount) AS amount
 FROM named LEFT JOIN bought USING (uid) GROUP BY uid
 """
+
+ORDER_ROOT_RESOLUTION = "WITH RECURSIVE" + CHANGES_CTE.strip().removeprefix("WITH") + """
+, link AS (SELECT o.id, p.id AS parent FROM otable o LEFT JOIN otable p ON p.id = o.parent_order_id),
+chain AS (
+  SELECT id, id AS reached FROM link
+  UNION SELECT c.id, l.parent FROM chain c JOIN link l ON l.id = c.reached WHERE l.parent IS NOT NULL
+)
+SELECT c.id, max(reached) FILTER (WHERE parent IS NULL) AS root_id,
+       CASE WHEN count(*) FILTER (WHERE parent IS NULL) > 0 THEN count(*) - 1 END AS depth
+FROM chain c JOIN link l ON l.id = c.reached GROUP BY c.id
+"""

@@ -40,3 +40,14 @@ def test_long_amount_is_set_aside(spark):
     rows = spark.createDataFrame([("1",), (" 12.5 ",), ("9" * 31,), ("1,2",), ("0.1234567894",), ("0.1234567890",)], "a string")
     reason = of.reject_reason(F.lit("1"), F.col("a"), F.lit("2024-03-01 10"))
     assert [r[0] for r in rows.select(reason).collect()] == [None, None, "long_amount", "bad_amount", "long_amount", None]
+
+
+def test_numbers_keep_their_text(spark):
+    # Made up for the test: mid as a number, beside strings that look like keys with numbers.
+    bodies = {'{"mid":1.50}': "1.50", '{"ua":"\\"a\\": 1.5, b","n":7,"mid" : -1e2 }': "-1e2", '{"a":{"b":2.0},"mid":"3.10"}': "3.10",
+              '{"mid":17,"x":0.5}': "17", '{"ua":"' + "x: 1.5 " * 3000 + '","mid":0.10}': "0.10"}
+    rows = spark.createDataFrame([(k, b) for k, b in enumerate(bodies)], "seq long, value string").withColumn(
+        "received_at", F.timestamp_millis(F.lit(0)))
+    assert [r["mid"] for r in L.bodies(rows, ["mid"]).orderBy("seq").collect()] == list(bodies.values())
+    broken = spark.createDataFrame([(1, '{"mid":01.5}'), (2, '{"mid":1.}'), (3, '{"mid":1.5')], "seq long, value string")
+    assert L.bodies(broken.withColumn("received_at", F.timestamp_millis(F.lit(0))), ["mid"]).count() == 0
