@@ -82,10 +82,11 @@ def train_and_score(features: DataFrame, labelled: DataFrame, model_path: str |
 
     Labelled devices get the score of the fold model trained without them;
     unlabelled devices are scored by a model trained on all labels, which is
-    saved to model_path for scoring new devices.
+    saved to model_path for scoring new devices. Training passes over its rows many times, so
+    they are stored first, in as few partitions as they fill.
     """
-    data = features.join(labelled, "mid").withColumn(
-        "fold", F.abs(F.xxhash64("mid")) % folds).cache()
+    features = features.checkpoint()
+    data = features.join(labelled, "mid").withColumn("fold", F.abs(F.xxhash64("mid")) % folds).checkpoint()
     parts = []
     for k in range(folds):
         train = data.where(F.col("fold") != k)

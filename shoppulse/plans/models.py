@@ -17,7 +17,7 @@ def abuse_device_classifier(spark: SparkSession, data_dir: str,
                             model_path: str | None = None) -> DataFrame:
     """mid, fraud_score in [0, 1] for every device; the trained model is saved."""
     logs = device_logs(spark, data_dir, extra=["evid"])
-    feats = M.device_features(logs).cache()
+    feats = M.device_features(logs)
     lab = M.labels(latest_verdicts(T.device_reviews(spark, data_dir)))
     path = model_path or job_dir(spark, "abuse_model")
     return M.train_and_score(feats, lab, path)

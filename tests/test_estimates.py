@@ -3,11 +3,12 @@
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from compare import duck, duck_rows
 from shoppulse.operators import changes as C
-from shoppulse.plans import activity, devices, orders
+from shoppulse.plans import activity, devices, models, orders
 from shoppulse.plans import reference_sql as R
 
 
@@ -55,3 +56,16 @@ def test_changed_rows_become_json(spark):
     entries = spark.createDataFrame(rows, f"seq long, rows array<struct<before: {pair}, after: {pair}>>")
     found = C.row_json(entries).select("seq", "row_index", F.from_json("value", "map<string,string>").alias("v")).collect()
     assert [tuple(r) for r in found] == [(1, 0, {"a": "2", "A": 'x"y'})]
+
+
+def test_abuse_scores_rank_reviewed_devices(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.01"
+    scores = {r["mid"]: r["fraud_score"] for r in models.abuse_device_classifier(spark, folder, f"{scratch}/model").collect()}
+    con = duck(folder)
+    assert scores.keys() == {m for m, in duck_rows(con, R.LOGS_CTE + "SELECT DISTINCT mid FROM f WHERE mid IS NOT NULL")}
+    verdicts = duck_rows(con, "SELECT mid, lower(trim(verdict)) FROM device_reviews WHERE lower(trim(verdict)) IN ('fraud', 'ok')")
+    fraud = [scores[m] for m, v in verdicts if v == "fraud" and m in scores]
+    fine = sorted(scores[m] for m, v in verdicts if v == "ok" and m in scores)
+    above = sum(bisect_left(fine, s) + bisect_right(fine, s) for s in fraud) / 2
+    assert above / (len(fraud) * len(fine)) >= 0.85
+    assert PipelineModel.load(f"{scratch}/model").stages
