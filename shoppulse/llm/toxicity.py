@@ -47,19 +47,22 @@ _SPELLED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
 
 @cache
 def _letter_codes() -> np.ndarray:
-    """Codes below 31 of letters by code point, without accents and case; else 255."""
+    """Codes below 31 of letters by code point, without accents and case; else 255.
+
+    Neighbouring letters of any other alphabet get different codes too, so its words can be told apart.
+    """
     codes = np.full(0x3000, 255, dtype=np.uint8)
     for c in range(len(codes)):
         if chr(c).isalpha():
             base = normalize("NFKD", chr(c))[0].lower()
-            codes[c] = ord(base) - 97 if "a" <= base <= "z" else 26 + c % 5
+            codes[c] = ord(base) - 97 if "a" <= base <= "z" else ord(base) % _PAD
     return codes
 
 
 def windows(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Letter codes of all windows of the words, their lengths, and each window's word."""
     data = np.frombuffer("\n".join([*words, ""]).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    codes = np.where(data < 0x3000, _letter_codes()[np.minimum(data, 0x2FFF)], 26 + data % 5)
+    codes = np.where(data < 0x3000, _letter_codes()[np.minimum(data, 0x2FFF)], data % _PAD)
     owner = np.cumsum(data == 10) - (data == 10)
     letter = codes < _PAD
     codes, owner = codes[letter], owner[letter]

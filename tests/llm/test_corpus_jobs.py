@@ -4,6 +4,7 @@ import hashlib
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -264,6 +265,23 @@ def test_shards_are_even_and_gapless(spark):
     assert all(sorted(g) == list(range(len(g))) for _, g in rows.groupby("shard")["slot"])
 
 
+def test_splitters_equal_sorting_all_keys(spark):
+    rng = random.Random(9)
+    rows = [(rng.randrange(1 << 63), rng.randrange(16, 400)) for _ in range(700)] + [(1 << 40, 50)] * 5 + [(7, 9000)]
+    keys = spark.createDataFrame(rows, "sort_key long, size long").repartition(5)
+    total = sum(size for _, size in rows)
+
+    def below(key):
+        return sum(size for k, size in rows if k < key), sum(k < key for k, _ in rows)
+
+    probes = np.array(sorted(rng.sample([k for k, _ in rows], 20)))
+    assert list(zip(*(c.tolist() for c in sharding.count_below(keys, probes)))) == [below(p) for p in probes.tolist()]
+    goals = np.arange(1, 10) * total / 10
+    possible = [below(k)[0] for k, _ in rows] + [total]
+    for goal, key in zip(goals, sharding.find_splitters(keys, goals, 100).tolist()):
+        assert abs(below(key)[0] - goal) <= max(100, min(abs(p - goal) for p in possible))
+
+
 def test_pipeline_stages_on_few_and_no_documents(spark, tmp_path):
     rng = random.Random(6)
     text = sentence(rng, 60)

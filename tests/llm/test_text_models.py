@@ -1,6 +1,8 @@
 """Language, toxicity and token counts on small invented texts and on held-out documents."""
 
 import os
+import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -79,6 +81,33 @@ def test_insults_late_in_long_words_are_learned():
     assert (scores[:2] >= 0.5).all() and (scores[2:] < 0.5).all()
 
 
+def test_likeness_equals_comparing_all_subsequences():
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcd", k=rng.randrange(3, toxicity.WINDOW + 1))) for _ in range(30)]
+
+    def plain(a, b):
+        return sum(toxicity.DECAY ** (x[2] - x[0] + y[2] - y[0]) for x in combinations(range(len(a)), 3)
+                   for y in combinations(range(len(b)), 3) if all(a[i] == b[j] for i, j in zip(x, y)))
+
+    def norm(a):  # of a word of so many different letters
+        return plain(range(len(a)), range(len(a))) ** 0.5
+
+    codes, lengths, _ = toxicity.windows(words)
+    found = toxicity.likeness(codes, lengths, toxicity.triple_weights(codes, lengths).T.copy())
+    want = [[plain(a, b) / norm(a) / norm(b) for b in words] for a in words]
+    assert np.allclose(found, want, atol=1e-4)
+
+
+def test_insults_in_other_alphabets_are_told_from_clean_words():
+    # The sentences are made up for the test.
+    clean = ["погода сегодня хорошая", "дети играют в саду", "книга лежит на столе", "музыка звучит вечером"]
+    bags = [(toxicity.text_words(f"{c} слово{k}"), 0) for k, c in enumerate(clean * 6)]
+    bags += [(toxicity.text_words(f"{c} болван"), 1) for c in clean * 4]
+    fitted = toxicity.train(bags)
+    scores = fitted.probability(fitted.word_margins(["болван", "бол-ван", "Болваны", "погода", "играют", "вечером", "столе"]).astype(float))
+    assert (scores[:3] >= 0.5).all() and (scores[3:] < 0.5).all()
+
+
 def test_token_counts_equal_the_tokenizer(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
