@@ -1,16 +1,14 @@
-"""Near-duplicate texts: an exact Jaccard join over word n-gram sets with prefix trees.
+"""Near-duplicate texts: an exact Jaccard join over word n-gram sets.
 
 Equal sets are put together first. Most texts share few n-grams with any other, so a small
 hashed part of each set, counted over the corpus, rules most sets out. The remaining sets
 are ordered rare n-grams first; two sets that link must share one of their first n-grams,
-which groups them into small families. Inside a family, sets are stored in a prefix tree in
-one global order. A set walks the tree once: what many stored sets share is counted once,
-and a branch is left as soon as the n-grams that remain cannot reach the threshold.
+which groups them into small families. Inside a family, the n-grams that sets have in common
+are counted for many pairs at once, which keeps large families of edited copies cheap.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -33,60 +31,62 @@ NGRAM_WORDS = 5
 PROBES = 64
 #: N-grams that one task holds of a family; larger families are compared block by block.
 BLOCK_NGRAMS = 400_000
+#: N-grams that at least one in so many sets of a block holds are counted by a matrix product.
+COMMON_PART = 16
+#: Counts that a task holds at a time while it compares sets.
+STEP_COUNTS = 1 << 19
 
 
-def linked(common: int, a: int, b: int) -> bool:
+def linked(common, a, b):
+    """Whether sets of sizes a and b with so many n-grams in common link; for numbers or arrays."""
     return 100 * common >= SIMILAR_PERCENT * (a + b - common)
 
 
-class PrefixTree:
-    """Sets of ranks, stored along shared prefixes; a node holds a run of ranks."""
-
-    # A node is (run, last rank, depth, sets that end here, children, largest set below).
-
-    def __init__(self, sets: list[list[int]]) -> None:
-        """sets: each sorted ascending, without repeats."""
-        order = sorted(range(len(sets)), key=lambda k: sets[k])
-        self.root = None
-        waiting = [(0, len(order), 0, None)] if order else []
-        while waiting:
-            low, high, depth, parent = waiting.pop()
-            first, last = sets[order[low]], sets[order[high - 1]]
-            end = depth
-            while end < len(first) and end < len(last) and first[end] == last[end]:
-                end += 1
-            ends = []
-            while low < high and len(sets[order[low]]) == end:
-                ends.append(order[low])
-                low += 1
-            most = max((len(sets[k]) for k in order[low:high]), default=end)
-            node = (frozenset(first[depth:end]), first[end - 1] if end else -1, end, ends, [], most)
-            if parent is None:
-                self.root = node
-            else:
-                parent[4].append(node)
-            while low < high:
-                token, start = sets[order[low]][end], low
-                while low < high and sets[order[low]][end] == token:
-                    low += 1
-                waiting.append((start, low, end, node))
-
-    def partners(self, probe: list[int]) -> Iterator[int]:
-        """Indexes of the stored sets that link to the probe (sorted ascending)."""
-        size, members = len(probe), frozenset(probe)
-        walk = [(self.root, 0)] if self.root else []
-        while walk:
-            (run, last, depth, ends, children, most), common = walk.pop()
-            common += len(run & members)
-            left = size - bisect_right(probe, last)
-            # At best, all that a stored set or the probe has left is shared.
-            reach = common + min(most - depth, left)
-            if not linked(reach, size, reach - common + depth):
-                continue
-            for k in ends:
-                if linked(common, size, depth):
-                    yield k
-            walk.extend((child, common) for child in children)
+def _ranges(first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges that start at ``first`` and have these lengths, one range after another."""
+    return np.repeat(first - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
+class SharedCounts:
+    """How many n-grams sets have in common, for many pairs at once.
+
+    N-grams that many of the sets hold are counted by a matrix product, the others through
+    lists of the sets that hold them. N-grams of a single set count nowhere.
+    """
+
+    def __init__(self, sets: list[np.ndarray], stored: np.ndarray) -> None:
+        """stored: indexes of the sets that others are compared with."""
+        total = len(sets)
+        owner = np.repeat(np.arange(total), [len(s) for s in sets])
+        _, gram, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        self.usual = np.bincount(owner, holders[gram], total) / np.maximum(np.bincount(owner, minlength=total), 1)
+        common = holders * COMMON_PART >= total
+        wide = common[gram]
+        self.matrix = np.zeros((total, int(common.sum())), dtype=np.float32)
+        self.matrix[owner[wide], (np.cumsum(common) - 1)[gram[wide]]] = 1
+        self.stored_matrix = self.matrix[stored].T
+
+        rare = ~wide & (holders[gram] > 1)
+        owner, self.grams = owner[rare], gram[rare]
+        self.sizes = np.bincount(owner, minlength=total)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        place = np.full(total, -1)
+        place[stored] = np.arange(len(stored))
+        held = place[owner] >= 0
+        self.listed = place[owner[held]][np.argsort(self.grams[held], kind="stable")]
+        self.lengths = np.bincount(self.grams[held], minlength=len(holders))
+        self.lists = np.cumsum(self.lengths) - self.lengths
+        #: What comparing each set with the stored ones takes, in counts.
+        self.effort = len(stored) + np.bincount(owner, self.lengths[self.grams], total).astype(np.int64)
+
+    def of(self, probes: np.ndarray) -> np.ndarray:
+        """A row for each of these sets, with a column for each stored set."""
+        sizes, width = self.sizes[probes], self.stored_matrix.shape[1]
+        grams = self.grams[_ranges(self.starts[probes], sizes)]
+        lengths = self.lengths[grams]
+        rows = np.repeat(np.repeat(np.arange(len(probes)), sizes), lengths)
+        met = np.bincount(rows * width + self.listed[_ranges(self.lists[grams], lengths)], minlength=len(probes) * width)
+        return met.reshape(-1, width) + (self.matrix[probes] @ self.stored_matrix).astype(np.int64)
 
 
 def join_sets(ids: list[int], labels: list[int], sides: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -94,33 +94,41 @@ def join_sets(ids: list[int], labels: list[int], sides: list[int], sets: list[np
 
     Sets with equal labels are connected already. At most one link per set comes back.
     """
-    values, counts = np.unique(np.concatenate(sets), return_counts=True)
-    rank = np.empty(len(values), dtype=np.int64)
-    rank[np.argsort(-counts, kind="stable")] = np.arange(len(values))
-    ranked = [np.sort(rank[np.searchsorted(values, s)]).tolist() for s in sets]
-    root = {x: x for x in labels}
-
-    def find(x: int) -> int:
-        while root[x] != x:
-            root[x] = root[root[x]]
-            x = root[x]
-        return x
-
-    two = 1 in sides
-    # In one block, the set with the most common n-grams walks first. Sets connected to it need
-    # no walk of their own: what they link to is either connected too or finds them itself.
-    usual = [counts[np.searchsorted(values, s)].mean() if len(s) else 0 for s in sets]
-    hub = int(np.argmax(usual))
-    stored = [k for k in range(len(ids)) if not two or sides[k] == 1]
-    tree, links = PrefixTree([ranked[k] for k in stored]), []
-    for k in [hub, *range(hub), *range(hub + 1, len(ids))]:
-        if sides[k] == 1 if two else k != hub and find(labels[k]) == find(labels[hub]):
-            continue
-        for other in tree.partners(ranked[k]):
-            a, b = find(labels[k]), find(labels[stored[other]])
-            if a != b:
-                root[max(a, b)] = min(a, b)
-                links.append((ids[k], ids[stored[other]]))
+    side, sizes = np.array(sides), np.array([len(s) for s in sets])
+    two = bool(side.any())
+    stored = np.flatnonzero(side == int(two))
+    shared = SharedCounts(sets, stored)
+    _, first, same = np.unique(labels, return_index=True, return_inverse=True)
+    root, links = first[same], []
+
+    def find(k: int) -> int:
+        while root[k] != k:
+            root[k] = root[root[k]]
+            k = root[k]
+        return k
+
+    # In one block, the set with the most common n-grams comes first. Sets connected to it need
+    # no comparison of their own: what they link to is either connected too or finds them itself.
+    hub = int(np.argmax(shared.usual))
+    probes = np.flatnonzero(side == 0)
+    parts = [] if two else [np.array([hub])]
+    steps = np.cumsum(shared.effort[probes]) // STEP_COUNTS
+    parts += np.split(probes, np.flatnonzero(np.diff(steps)) + 1)
+    for number, part in enumerate(parts):
+        while (root[root] != root).any():
+            root = root[root]
+        if not two and number:
+            part = part[root[part] != root[hub]]
+        common = shared.of(part)
+        row, column = np.nonzero((common > 0) & linked(common, sizes[part][:, None], sizes[stored][None, :]))
+        a, b = part[row], stored[column]
+        apart = root[a] != root[b]
+        a, b = a[apart], b[apart]
+        for k in np.unique(a * len(sets) + root[b], return_index=True)[1]:
+            one, other = find(a[k]), find(b[k])
+            if one != other:
+                root[max(one, other)] = min(one, other)
+                links.append((ids[a[k]], ids[b[k]]))
     return links
 
 

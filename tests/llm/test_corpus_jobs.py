@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -59,6 +60,32 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, texts, monkeypatch):
         k: (len(s), group[k]) for k, s in enumerate(sets)}
 
 
+def test_large_family_of_edited_copies_is_joined_fast():
+    rng = np.random.default_rng(3)
+    base, sets = np.arange(400), []
+    for k in range(1200):
+        kept = np.delete(base, rng.choice(400, rng.integers(20, 90), replace=False))
+        sets.append(np.sort(np.concatenate([kept, 1000 * (k + 1) + np.arange(400 - len(kept))])))
+    held = np.zeros((len(sets), 400), dtype=np.float32)
+    for k, s in enumerate(sets):
+        held[k, s[s < 400]] = 1
+    common = held @ held.T
+    near = 100 * common >= 75 * (800 - common)
+    np.fill_diagonal(near, True)
+    group = np.arange(len(sets))
+    while (lower := np.where(near, group, len(sets)).min(axis=1)).tolist() != group.tolist():
+        group = lower
+    ids = list(range(len(sets)))
+    started = time.process_time()
+    links = near_duplicates.join_sets(ids, ids, [0] * len(ids), sets)
+    assert time.process_time() - started < 5
+    found = list(ids)
+    for a, b in links:
+        old, new = max(found[a], found[b]), min(found[a], found[b])
+        found = [new if g == old else g for g in found]
+    assert found == group.tolist() and 1 < len(set(found)) < len(ids)
+
+
 def test_archives_round_trip_with_revisits(spark, tmp_path):
     long, odd = "é" * 600, "x\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n" * 40
     pages = [(1, "http://a/", long), (2, None, long), (3, "http://b/\r\nX: y", long), (4, "u", "short"),
