@@ -2,21 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from shoppulse.plans.serving import feeds
 from shoppulse.session import job_dir
 from shoppulse.streaming import sales, sessions, topics
 
 
+def _finish(jobs: Iterable[StreamingQuery]) -> None:
+    """Wait for jobs that run side by side; if one fails, the others are stopped."""
+    running = []
+    try:
+        running.extend(jobs)
+        for job in running:
+            job.awaitTermination()
+    finally:
+        for job in running:
+            job.stop()
+
+
 def deliver(spark: SparkSession, logs: DataFrame, changes: DataFrame, out: str) -> None:
-    """Publish what has landed of both feeds and load all topics, from where an earlier run stopped."""
-    for source, messages, name in ((logs, topics.log_messages, "logs"), (changes, topics.change_messages, "changes")):
-        topics.publish_stream(source, messages, f"{out}/topics/{name}", f"{out}/progress/{name}", "available_now").awaitTermination()
-    for topic in topics.TOPICS:
-        root = f"{out}/topics/{'changes' if topic in (topics.ORDER_TOPIC, topics.USER_TOPIC) else 'logs'}"
-        topics.load_stream(topics.read_topic(spark, root, topic), topic, out, f"{out}/progress/{topic}",
-                           "available_now").awaitTermination()
+    """Publish what has landed of both feeds and load all topics, from where an earlier run stopped.
+
+    Both feeds are published side by side, then all topics are loaded side by side.
+    """
+    _finish(topics.publish_stream(source, messages, f"{out}/topics/{name}", f"{out}/progress/{name}", "available_now")
+            for source, messages, name in ((logs, topics.log_messages, "logs"), (changes, topics.change_messages, "changes")))
+    roots = {topic: f"{out}/topics/{'changes' if topic in (topics.ORDER_TOPIC, topics.USER_TOPIC) else 'logs'}" for topic in topics.TOPICS}
+    _finish(topics.load_stream(topics.read_topic(spark, root, topic), topic, out, f"{out}/progress/{topic}", "available_now")
+            for topic, root in roots.items())
 
 
 def delivery_audit(spark: SparkSession, out: str) -> DataFrame:

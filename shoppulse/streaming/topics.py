@@ -79,7 +79,8 @@ def checked(messages: DataFrame, topic: str) -> DataFrame:
     """source and the topic's fields of every message, with the reason where it cannot be loaded."""
     if topic in (jb.STARTUP_TOPIC, jb.EVENT_TOPIC):
         names = L.LAUNCH_FIELDS if topic == jb.STARTUP_TOPIC else L.EVENT_FIELDS
-        read = messages.select("source", "value", F.get(jb.body_fields(F.col("value"), [*names, "ts"]), F.lit(0)).alias("f"))
+        # A generator reads each text once, not once for every field.
+        read = messages.select("source", "value", F.explode_outer(jb.body_fields(F.col("value"), [*names, "ts"])).alias("f"))
         reason = F.when(F.col("f").isNull(), jb.REASON_NOT_OBJECT).when(F.col("f.mid").isNull(), jb.REASON_NO_MID)
         return read.select("source", "value", *[F.col(f"f.{n}").alias(n) for n in names],
                            F.col("f.ts").try_cast("long").alias("ts"), reason.alias("reason"))
@@ -99,7 +100,9 @@ def load_stream(messages: DataFrame, topic: str, out_dir: str, checkpoint: str,
     loaded, quarantine = f"{out_dir}/loaded/{topic}", f"{out_dir}/quarantine/{topic}"
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        rows = checked(df.dropDuplicates(["source"]), topic).persist()
+        # Only quarantined messages keep their text, so copies are told apart without moving the texts of the others.
+        text = F.when(F.col("reason").isNotNull(), F.col("value"))
+        rows = checked(df, topic).withColumn("value", text).dropDuplicates(["source"]).persist()
         keyed.write_batch(rows.where(F.col("reason").isNull()).drop("reason", "value"), loaded, batch_id)
         keyed.write_batch(rows.where(F.col("reason").isNotNull()).select("source", "value", "reason"), quarantine, batch_id)
         rows.unpersist()

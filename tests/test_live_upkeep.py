@@ -63,6 +63,26 @@ def test_every_message_is_accounted_for(spark, delivered):
     assert {r["reason"] for r in quarantined.collect()} <= {"no_id", "bad_amount", "long_amount", "bad_create_time"}
 
 
+def test_feeds_and_topics_run_side_by_side(monkeypatch):
+    steps = []
+
+    class Job:
+        def __init__(self, *args):
+            steps.append("start")
+
+        def awaitTermination(self):
+            steps.append("wait")
+
+        def stop(self):
+            pass
+
+    monkeypatch.setattr(topics, "publish_stream", Job)
+    monkeypatch.setattr(topics, "load_stream", Job)
+    monkeypatch.setattr(topics, "read_topic", lambda *args: None)
+    delivery.deliver(None, None, None, "out")
+    assert steps == ["start"] * 2 + ["wait"] * 2 + ["start"] * 4 + ["wait"] * 4
+
+
 def test_audit_before_anything_was_sent(spark, scratch):
     assert sorted(map(tuple, delivery.delivery_audit(spark, scratch).collect())) == [(t, 0, 0, 0) for t in sorted(topics.TOPICS)]
 
