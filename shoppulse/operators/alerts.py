@@ -6,10 +6,10 @@ alert's time is its window end; its id is mid + "_" + epoch minute, and one
 document per id is stored, from the window with the latest end.
 
 Every event lies in length/slide = 60 windows. The outputs that list every
-window pay that fan-out; the rule itself is found by a sweep over the times at
-which accounts and clicks enter and leave the window. Grouping keys always include
-the window or the hour, so a device sending a third of all events still spreads
-over many tasks.
+window gather events by stretches of windows and spell out the windows last; the
+rule itself is found by a sweep over the times at which accounts and clicks enter
+and leave the window. Grouping keys always include the stretch or the hour, so a
+device sending a third of all events still spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -40,6 +40,33 @@ def windowed(events: DataFrame, window: str = WINDOW, slide: str = SLIDE) -> Dat
             .withColumn("window_end", F.col("w.end")).drop("w"))
 
 
+def _in_stretches(events: DataFrame, window: str, slide: str) -> DataFrame:
+    """Each event once per stretch of windows that reaches it: adds first, last and stretch.
+
+    Windows are numbered by their start; first and last are those that hold the event. A
+    stretch has as many windows as hold one event, so an event lies in two at most.
+    """
+    length, step = _duration_ms(window), _duration_ms(slide)
+    at, many = epoch_ms(F.col("received_at")), -(-length // step)
+    numbered = events.select("*", (F.floor((at - length) / step) + 1).alias("first"), F.floor(at / step).alias("last"))
+    return numbered.select("*", F.explode(F.sequence(
+        F.floor(F.col("first") / many), F.floor(F.col("last") / many))).alias("stretch"))
+
+
+def _windows_of(stretches: DataFrame, window: str, slide: str) -> DataFrame:
+    """mid, start (epoch ms) and held for every window with entries, from the entries held by whole stretches."""
+    length, step = _duration_ms(window), _duration_ms(slide)
+    many = -(-length // step)
+
+    def inside(entry: F.Column) -> F.Column:
+        return (entry["first"] <= F.col("number")) & (entry["last"] >= F.col("number"))
+
+    numbered = stretches.select("mid", "held", F.explode(F.sequence(
+        F.col("stretch") * many, F.col("stretch") * many + (many - 1))).alias("number"))
+    return numbered.where(F.exists("held", inside)).select(
+        "mid", (F.col("number") * step).alias("start"), F.filter("held", inside).alias("held"))
+
+
 def window_counts(events: DataFrame, window: str = WINDOW, slide: str = SLIDE) -> DataFrame:
     """mid, window_start, window_end, n_events for every (device, window) with events."""
     return (windowed(events.select("mid", "received_at"), window, slide)
@@ -66,11 +93,24 @@ def evidence_aggs() -> list[F.Column]:
 
 
 def evidence(events: DataFrame, window: str = WINDOW, slide: str = SLIDE) -> DataFrame:
-    """Per (mid, window): window_end (epoch ms), uids, item_ids, events, has_click."""
+    """Per (mid, window): window_end (epoch ms), uids, item_ids, events, has_click.
+
+    Events are gathered by device and stretch of windows, in order, and the windows are cut
+    from there: an event is moved twice at most, not once for each window.
+    """
     cols = events.select("seq", "received_at", "mid", "uid", "evid", "itemid")
-    out = windowed(cols, window, slide).groupBy("mid", "window_end").agg(*evidence_aggs())
-    return out.select("mid", epoch_ms(F.col("window_end")).alias("window_end"), "uids",
-                      "item_ids", "events", "has_click")
+    stretches = _in_stretches(cols, window, slide).groupBy("mid", "stretch").agg(F.sort_array(F.collect_list(
+        F.struct("received_at", "seq", "first", "last", "evid", "uid", "itemid"))).alias("held"))
+
+    def of_coupons(name: str) -> F.Column:
+        taken = F.filter("held", lambda e: e["evid"].eqNullSafe(COUPON) & e[name].isNotNull())
+        return F.array_sort(F.array_distinct(F.transform(taken, lambda e: e[name])))
+
+    return _windows_of(stretches, window, slide).select(
+        "mid", (F.col("start") + _duration_ms(window)).alias("window_end"),
+        of_coupons("uid").alias("uids"), of_coupons("itemid").alias("item_ids"),
+        F.transform(F.filter("held", lambda e: e["evid"].isNotNull()), lambda e: e["evid"]).alias("events"),
+        F.exists("held", lambda e: e["evid"].eqNullSafe(CLICK)).alias("has_click"))
 
 
 def alerting_windows(events: DataFrame, window: str = WINDOW, slide: str = SLIDE) -> DataFrame:
