@@ -68,10 +68,18 @@ def _windows_of(stretches: DataFrame, window: str, slide: str) -> DataFrame:
 
 
 def window_counts(events: DataFrame, window: str = WINDOW, slide: str = SLIDE) -> DataFrame:
-    """mid, window_start, window_end, n_events for every (device, window) with events."""
-    return (windowed(events.select("mid", "received_at"), window, slide)
-            .groupBy("mid", "window_start", "window_end")
-            .agg(F.count("*").alias("n_events")))
+    """mid, window_start, window_end, n_events for every (device, window) with events.
+
+    Events that lie in the same windows are counted first, so what a stretch holds stays small
+    however busy the device is.
+    """
+    counts = (_in_stretches(events.select("mid", "received_at"), window, slide)
+              .groupBy("mid", "stretch", "first", "last").agg(F.count("*").alias("n")))
+    stretches = counts.groupBy("mid", "stretch").agg(F.collect_list(F.struct("first", "last", "n")).alias("held"))
+    total = F.aggregate("held", F.lit(0).cast("long"), lambda n, entry: n + entry["n"])
+    return _windows_of(stretches, window, slide).select(
+        "mid", F.timestamp_millis("start").alias("window_start"),
+        F.timestamp_millis(F.col("start") + _duration_ms(window)).alias("window_end"), total.alias("n_events"))
 
 
 def _coupon_uid() -> F.Column:

@@ -86,6 +86,26 @@ def test_alert_sweep_equals_expanding_all_windows(spark):
         assert found == sorted(map(tuple, full.collect())) and len(found) > 0
 
 
+def test_window_tables_equal_expanding_all_windows_without_moving_them(spark):
+    rng = random.Random(8)
+    rows = [(seq, BASE_MS + rng.randrange(0, 1500) * 1000 + rng.choice([0, 1, 999]),
+             _event(rng.choice(["m1", "m2"]), str(rng.randrange(6)), rng.choice(["coupon", "clickItem", "addCart"])))
+            for seq in range(1, 120)]
+    ev = L.events(_raw(spark, rows), extra=["itemid"])
+    for window, slide in (("5 minutes", "5 seconds"), ("100 seconds", "7 seconds")):
+        full = AL.windowed(ev, window, slide)
+        counts, evidence = AL.window_counts(ev, window, slide), AL.evidence(ev, window, slide)
+        assert sorted(map(tuple, counts.collect())) == sorted(
+            map(tuple, full.groupBy("mid", "window_start", "window_end").count().collect()))
+        expanded = full.groupBy("mid", "window_end").agg(*AL.evidence_aggs()).selectExpr(
+            "mid", "unix_millis(window_end)", "uids", "item_ids", "events", "has_click")
+        assert sorted(map(tuple, evidence.collect())) == sorted(map(tuple, expanded.collect()))
+        # Windows are spelled out after the last shuffle: a count of what is shuffled stays near that of the events.
+        for table in (counts, evidence):
+            plan = table._jdf.queryExecution().optimizedPlan().toString()
+            assert "Expand" not in plan and plan.index("Generate explode") < plan.index("Aggregate")
+
+
 def test_phone_mask(spark):
     df = spark.createDataFrame([("13812345678",), ("0123456789",), ("+8613812345678",),
                                 ("123456789",), (None,), ("",)], "t string")
