@@ -1,10 +1,11 @@
 """Near-duplicate texts: an exact Jaccard join over word n-gram sets.
 
-Equal sets are put together first. Most texts share few n-grams with any other, so a small
-hashed part of each set, counted over the corpus, rules most sets out. The remaining sets
-are ordered rare n-grams first; two sets that link must share one of their first n-grams,
-which groups them into small families. Inside a family, the n-grams that sets have in common
-are counted for many pairs at once, which keeps large families of edited copies cheap.
+Most texts share few n-grams with any other, so the smallest hashes of each set, counted over
+the corpus, rule most sets out. Of the remaining ones equal sets are put together. A larger
+part of each set is ordered rare n-grams first; two sets that link must share one of their
+first n-grams, which groups them into small families. Inside a family, the n-grams that sets
+have in common are counted for many pairs at once, which keeps large families of edited copies
+cheap; small families are compared many at a time.
 """
 
 from __future__ import annotations
@@ -25,12 +26,16 @@ from shoppulse.session import job_dir, ship_package
 SIMILAR_PERCENT = 75
 #: Words in an n-gram.
 NGRAM_WORDS = 5
-#: About this many n-grams of a set are counted over the corpus before it is compared. Linked sets
-#: share three quarters of them on average; a set that shares under a third is ruled out. For a
-#: linked pair the chance of that is below 1e-10, like that of two n-grams with one hash.
-PROBES = 64
+#: So many of a set's smallest hashes are counted over the corpus before it is compared, and two
+#: linked sets have at least so many of them in common. Three quarters are expected; the chance of
+#: fewer than the second number is below 1e-10, like that of two n-grams with one hash.
+PROBES, SHARED_PROBES = 32, 7
+#: The same for the hashes that are ordered by rarity to find families.
+ORDERED, SHARED_ORDERED = 256, 145
 #: N-grams that one task holds of a family; larger families are compared block by block.
 BLOCK_NGRAMS = 400_000
+#: Families of at most this part of a block are compared many at a time, about so many sets together.
+SMALL_PART, PACKED_SETS = 8, 500
 #: N-grams that at least one in so many sets of a block holds are counted by a matrix product.
 COMMON_PART = 16
 #: Counts that a task holds at a time while it compares sets.
@@ -132,34 +137,24 @@ def join_sets(ids: list[int], labels: list[int], sides: list[int], sets: list[np
     return links
 
 
+def _surely_shared(least: int) -> Column:
+    """Smallest hashes that a set of n has in common with each linked one; small sets are held whole."""
+    return F.least(F.ceil(F.col("n") * SIMILAR_PERCENT / 100), F.lit(least))
+
+
 def _sketch(documents: DataFrame, key: str, text: str) -> DataFrame:
-    """id, n_shingles, fingerprint of the set, its smallest hashes and how many are counted."""
+    """id, size, fingerprint and smallest hashes of each text's set."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for ids, texts in slices(zip(batch[key].tolist(), batch[text].tolist())):
                 rows = []
                 for k, grams in zip(ids, shingle_sets(texts, NGRAM_WORDS)):
-                    grams = grams >> np.uint64(1)
-                    counted, sent = _probe_limits(len(grams))
-                    rows.append((k, len(grams), blake2b(grams.tobytes(), digest_size=16).digest(),
-                                 int(np.searchsorted(grams, counted, side="right")),
-                                 grams[:np.searchsorted(grams, sent, side="right")].astype(np.int64)))
-                yield pd.DataFrame(rows, columns=["id", "n", "print", "counted", "probes"])
-
-    return documents.select(key, text).mapInPandas(
-        sketch, "id long, n long, print binary, counted long, probes array<long>")
-
+                    grams = (grams >> np.uint64(1)).astype(np.int64)
+                    rows.append((k, len(grams), blake2b(grams.tobytes(), digest_size=16).digest(), grams[:PROBES]))
+                yield pd.DataFrame(rows, columns=["id", "n", "print", "probes"])
 
-def _probe_limits(size: int) -> tuple[np.uint64, np.uint64]:
-    """Hashes up to the first limit are counted for a set; up to the second it takes part.
-
-    The second allows for the larger size that a linked set may have, so that every shared
-    n-gram below the first limit is seen from both sides.
-    """
-    top = 1 << 63
-    return (np.uint64(min(top - 1, top * PROBES // max(size, 1))),
-            np.uint64(min(top - 1, top * PROBES * 100 // (SIMILAR_PERCENT * max(size, 1)))))
+    return documents.select(key, text).mapInPandas(sketch, "id long, n long, print binary, probes array<long>")
 
 
 def _full_sets(documents: DataFrame, key: str, text: str) -> DataFrame:
@@ -186,18 +181,26 @@ def _links(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def _in_blocks(members: DataFrame) -> DataFrame:
-    """Add to the members (family, id, n, grams) of families of two or more their block and the number of blocks."""
-    size = members.groupBy("family").agg(F.sum("n").alias("total"), F.count("id").alias("members"))
-    return (members.join(size.where(F.col("members") > 1), "family")
+    """Deal the members (family, id, n, grams) of families of two or more into blocks.
+
+    Adds the block, the family's number of blocks and, for small families, the pack that they share.
+    """
+    size = (members.groupBy("family").agg(F.sum("n").alias("total"), F.count("id").alias("members"))
+            .where(F.col("members") > 1).checkpoint())
+    small = F.col("total") * SMALL_PART <= BLOCK_NGRAMS
+    packs = size.where(small).agg(F.ceil(F.greatest(F.sum("total") / BLOCK_NGRAMS, F.sum("members") / PACKED_SETS))).first()[0]
+    return (members.join(size, "family")
             .withColumn("blocks", F.ceil(F.col("total") / BLOCK_NGRAMS).cast("long"))
             .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
-            .select("family", "id", "n", "grams", "blocks", "block"))
+            .withColumn("pack", F.when(small, F.pmod(F.xxhash64("family"), F.lit(int(packs or 1)))))
+            .select("family", "id", "n", "grams", "blocks", "block", "pack"))
 
 
 def _join_within(dealt: DataFrame) -> DataFrame:
-    """Links inside each block."""
-    return (dealt.select("family", "block", "id", F.col("id").alias("label"), F.lit(0).alias("side"), "grams")
-            .groupBy("family", "block").applyInPandas(_links, "a long, b long").checkpoint())
+    """Links inside each block or pack."""
+    return (dealt.select(F.when(F.col("pack").isNull(), F.col("family")).alias("family"), "pack", "block",
+                         "id", F.col("id").alias("label"), F.lit(0).alias("side"), "grams")
+            .groupBy("family", "pack", "block").applyInPandas(_links, "a long, b long").checkpoint())
 
 
 def _candidate_links(families: DataFrame) -> DataFrame:
@@ -261,21 +264,21 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
 
     sketches = stored(_sketch(documents, key, text), "sketches")
     filled = sketches.where(F.col("n") > 0)
-    distinct = filled.groupBy("print").agg(F.min(F.struct("id", "n", "counted", "probes")).alias("first")).select("first.*")
-    probes = distinct.select("id", "n", "counted", F.posexplode("probes").alias("place", "gram"))
-    seen = (_shared_by_two(probes.select("gram", "id", "n", "counted", "place"))
-            .where(F.col("place") < F.col("counted"))
-            .groupBy("id", "n", "counted").agg(F.count("gram").alias("shared")))
-    needed = F.when(F.col("n") <= PROBES, F.ceil(F.col("n") * SIMILAR_PERCENT / 100)).otherwise(F.col("counted") / 3)
-    likely = stored(seen.where(F.col("shared") >= needed).select(F.col("id").alias(key)), "likely")
+    probes = filled.select("id", "n", F.xxhash64("print").alias("set"), F.explode("probes").alias("gram"))
+    known = (probes.groupBy("gram").agg(F.min("set").alias("first"), F.max("set").alias("last"))
+             .where(F.col("first") < F.col("last")).select("gram"))
+    seen = probes.select("gram", "id", "n").join(known, "gram").groupBy("id", "n").agg(F.count("gram").alias("shared"))
+    likely = stored(seen.where(F.col("shared") >= _surely_shared(SHARED_PROBES)).select("id").join(filled, "id")
+                    .groupBy("print").agg(F.min("id").alias(key)).select(key), "likely")
 
     sets = stored(_full_sets(documents.join(likely, key, "left_semi").dropDuplicates([key]), key, text)
                   .withColumn("n", F.size("grams")), "sets")
-    shared = _shared_by_two(sets.select("id", "n", F.explode("grams").alias("gram")))
+    shared = _shared_by_two(sets.select("id", "n", F.explode(F.slice("grams", 1, ORDERED)).alias("gram")))
     own = Window.partitionBy("id")
     # In the rare-first order, n-grams that no other set holds come first and use up the prefix.
-    lone = F.col("n") - F.count("gram").over(own)
-    prefix = F.col("n") - F.ceil(F.col("n") * SIMILAR_PERCENT / 100) + 1
+    ordered = F.least("n", F.lit(ORDERED))
+    lone = ordered - F.count("gram").over(own)
+    prefix = ordered - _surely_shared(SHARED_ORDERED) + 1
     heads = stored(shared.select("gram", "id", F.row_number().over(own.orderBy("sets", "gram")).alias("place"),
                                  (prefix - lone).alias("prefix"))
                    .where(F.col("place") <= F.col("prefix")).select("gram", "id"), "heads")

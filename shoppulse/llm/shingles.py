@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 
 #: Texts are hashed in slices of about this many bytes, which bounds a task's memory.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -27,37 +27,47 @@ def mix(x: np.ndarray) -> np.ndarray:
 _EXACT_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _BYTE_VALUES = _EXACT_VALUES.copy()
 _BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]
-_IS_SPACE = np.zeros(256, dtype=bool)
-_IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
+_SPACE_TABLE = bytes(b in b" \t\n\v\f\r" for b in range(256))
 _BASE = np.uint64(0xD6E8FEB86659FD93)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
-def _powers(n: int) -> np.ndarray:
-    out = np.full(n, _BASE, dtype=np.uint64)
+def _powers(base: np.uint64, n: int) -> np.ndarray:
+    out = np.full(n, base, dtype=np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
 
 
+#: Powers of the base and of its inverse that cover most slices; longer ones make their own.
+_KEPT_POWERS = {base: _powers(base, 2 * SLICE_BYTES) for base in (_BASE, _INVERSE)}
+
+
+def _first_powers(base: np.uint64, n: int) -> np.ndarray:
+    kept = _KEPT_POWERS[base]
+    return kept[:n] if n <= len(kept) else _powers(base, n)
+
+
 def word_hashes(texts: list[bytes], fold_case: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words of the texts, in order; without ``fold_case``, A-Z differ from a-z.
 
     Returns the hashes, the index of each word's text, and each word's first and last
     byte (exclusive) in the texts joined by one space.
     """
-    data = np.frombuffer(b" ".join([*texts, b""]), dtype=np.uint8)
-    space = _IS_SPACE[data]
+    joined = b" ".join([*texts, b""])
+    data = np.frombuffer(joined, dtype=np.uint8)
+    space = np.frombuffer(joined.translate(_SPACE_TABLE), dtype=bool)
     edge = np.flatnonzero(np.diff(space, prepend=True))
     starts, ends = edge[0::2], edge[1::2]
     if not len(starts):
         none = np.zeros(0, dtype=np.int64)
         return none.astype(np.uint64), none, none, none
-    lengths = ends - starts
-    inside = ~space
-    first = np.repeat(starts, lengths)
-    place = np.flatnonzero(inside) - first
-    terms = (_BYTE_VALUES if fold_case else _EXACT_VALUES)[data[inside]] * _powers(int(lengths.max()))[place]
-    offsets = np.concatenate(([0], np.cumsum(lengths)[:-1]))
-    hashes = mix(np.add.reduceat(terms, offsets) + lengths.astype(np.uint64))
+    # A word's polynomial is a difference of running sums, moved back to the word's own start.
+    sums = (_BYTE_VALUES if fold_case else _EXACT_VALUES)[data]
+    sums *= _first_powers(_BASE, len(data))
+    before = sums[starts]
+    np.cumsum(sums, out=sums)
+    terms = (sums[ends - 1] - sums[starts] + before) * _first_powers(_INVERSE, len(data))[starts]
+    hashes = mix(terms + (ends - starts).astype(np.uint64))
     text_ends = np.cumsum([len(t) + 1 for t in texts])
     return hashes, np.searchsorted(text_ends, starts, side="right"), starts, ends
 
@@ -93,6 +103,12 @@ def slices(rows: Iterable[tuple[object, str | None]],
         yield ids, texts
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; for short arrays much faster than numpy's own."""
+    values = np.sort(values)
+    return values[np.concatenate(([True], values[1:] != values[:-1]))]
+
+
 def shingle_sets(texts: list[bytes], n: int) -> list[np.ndarray]:
     """The sorted distinct n-gram hashes of every text.
 
@@ -107,7 +123,7 @@ def shingle_sets(texts: list[bytes], n: int) -> list[np.ndarray]:
     out = []
     for k, count in enumerate(counts):
         if count >= n:
-            out.append(np.unique(grams[gram_ends[k] - (count - n + 1):gram_ends[k]]))
+            out.append(_distinct(grams[gram_ends[k] - (count - n + 1):gram_ends[k]]))
         elif count:
             whole = np.uint64(count)
             for w in words[word_ends[k] - count:word_ends[k]]:

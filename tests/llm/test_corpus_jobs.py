@@ -60,6 +60,15 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, texts, monkeypatch):
         k: (len(s), group[k]) for k, s in enumerate(sets)}
 
 
+def test_small_families_are_compared_many_at_a_time(spark):
+    rows = [(k - k % 2, k, 5, [10 * (k // 2) + g for g in range(5)]) for k in range(2400)]
+    families = spark.createDataFrame(rows, "family long, id long, n long, grams array<long>")
+    dealt = near_duplicates._in_blocks(families)
+    assert dealt.select("pack", "block").distinct().count() == 5 and dealt.where("pack is null").count() == 0
+    found = {tuple(sorted(link)) for link in near_duplicates._candidate_links(families).collect()}
+    assert found == {(k, k + 1) for k in range(0, 2400, 2)}
+
+
 def test_large_family_of_edited_copies_is_joined_fast():
     rng = np.random.default_rng(3)
     base, sets = np.arange(400), []
