@@ -180,20 +180,26 @@ def _links(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
+def _stored(frame: DataFrame, folder: str, name: str) -> DataFrame:
+    frame.write.parquet(f"{folder}/{name}")
+    return frame.sparkSession.read.parquet(f"{folder}/{name}")
+
+
 def _in_blocks(members: DataFrame) -> DataFrame:
-    """Deal the members (family, id, n, grams) of families of two or more into blocks.
+    """The place (family, id, n, blocks, block, pack) of each member of a family of two or more.
 
-    Adds the block, the family's number of blocks and, for small families, the pack that they share.
+    A place names the block, the family's number of blocks and, for small families, the pack that
+    they share. It holds no n-grams, so that families can be dealt without moving whole sets.
     """
     size = (members.groupBy("family").agg(F.sum("n").alias("total"), F.count("id").alias("members"))
             .where(F.col("members") > 1).checkpoint())
     small = F.col("total") * SMALL_PART <= BLOCK_NGRAMS
     packs = size.where(small).agg(F.ceil(F.greatest(F.sum("total") / BLOCK_NGRAMS, F.sum("members") / PACKED_SETS))).first()[0]
-    return (members.join(size, "family")
+    return (members.select("family", "id", "n").join(size, "family")
             .withColumn("blocks", F.ceil(F.col("total") / BLOCK_NGRAMS).cast("long"))
             .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
             .withColumn("pack", F.when(small, F.pmod(F.xxhash64("family"), F.lit(int(packs or 1)))))
-            .select("family", "id", "n", "grams", "blocks", "block", "pack"))
+            .select("family", "id", "n", "blocks", "block", "pack"))
 
 
 def _join_within(dealt: DataFrame) -> DataFrame:
@@ -209,20 +215,25 @@ def _candidate_links(families: DataFrame) -> DataFrame:
     A family is dealt into blocks by hash, and blocks are joined on their own. The best linked
     set of every group found so far then stands for it, which connects most groups across
     blocks. Only sets outside the family's largest group are compared with all blocks, so a
-    large family of copies costs one pass over its sets.
+    large family of copies costs one pass over its sets. The sets of families with several
+    blocks are stored apart, so that these further steps move no others.
     """
-    dealt = _in_blocks(families)
-    links = _join_within(dealt)
-    several = dealt.where(F.col("blocks") > 1)
+    folder = job_dir(families.sparkSession, "near_duplicate_families")
+    places = _stored(_in_blocks(families), folder, "places")
+    dealt = places.join(families.select("id", "grams"), "id")
+    several = places.where(F.col("blocks") > 1)
     if not several.take(1):
-        return links
+        return _join_within(dealt)
+    dealt.withColumn("large", (F.col("blocks") > 1).cast("int")).write.partitionBy("large").parquet(f"{folder}/dealt")
+    dealt = families.sparkSession.read.parquet(f"{folder}/dealt")
+    links, sets = _join_within(dealt), dealt.where(F.col("large") == 1).select("id", "grams")
     nodes = several.select(F.col("id").alias("node"))
     groups = component_labels(nodes, links)
     degrees = links.groupBy("a").agg(F.count("*").alias("degree"))
     centres = (groups.join(degrees, F.col("node") == F.col("a"))
                .groupBy("component").agg(F.max_by("node", F.struct("degree", "node")).alias("id")).select("id"))
-    links = links.unionByName(_join_within(_in_blocks(
-        several.select("family", "id", "n", "grams").join(centres, "id", "left_semi"))))
+    links = links.unionByName(_join_within(
+        _in_blocks(several.join(centres, "id", "left_semi")).join(sets, "id")))
 
     labels = component_labels(nodes, links).select(F.col("node").alias("id"), F.col("component").alias("label"))
     labelled = several.join(labels, "id")
@@ -232,7 +243,7 @@ def _candidate_links(families: DataFrame) -> DataFrame:
                     F.ceil((F.sum("weight") - F.max("weight")) / BLOCK_NGRAMS).cast("long").alias("open_blocks"))
                .where(F.col("open_blocks") > 0))
     labelled = labelled.join(largest, "family")
-    columns = ["family", "id", "label", "grams"]
+    columns = ["family", "id", "label"]
 
     def every(blocks: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
@@ -241,7 +252,7 @@ def _candidate_links(families: DataFrame) -> DataFrame:
         *columns, F.lit(0).alias("side"), F.pmod(F.xxhash64("id"), F.col("open_blocks")).alias("open_block"),
         every("blocks").alias("block"))
     stored = labelled.select(*columns, F.lit(1).alias("side"), every("open_blocks").alias("open_block"), "block")
-    across = (left_over.unionByName(stored).groupBy("family", "open_block", "block")
+    across = (left_over.unionByName(stored).join(sets, "id").groupBy("family", "open_block", "block")
               .applyInPandas(_links, "a long, b long").checkpoint())
     return links.unionByName(across)
 
@@ -258,30 +269,26 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
     ship_package(spark)
     folder = job_dir(spark, "near_duplicates")
 
-    def stored(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
-    sketches = stored(_sketch(documents, key, text), "sketches")
+    sketches = _stored(_sketch(documents, key, text), folder, "sketches")
     filled = sketches.where(F.col("n") > 0)
     probes = filled.select("id", "n", F.xxhash64("print").alias("set"), F.explode("probes").alias("gram"))
     known = (probes.groupBy("gram").agg(F.min("set").alias("first"), F.max("set").alias("last"))
              .where(F.col("first") < F.col("last")).select("gram"))
     seen = probes.select("gram", "id", "n").join(known, "gram").groupBy("id", "n").agg(F.count("gram").alias("shared"))
-    likely = stored(seen.where(F.col("shared") >= _surely_shared(SHARED_PROBES)).select("id").join(filled, "id")
-                    .groupBy("print").agg(F.min("id").alias(key)).select(key), "likely")
+    likely = _stored(seen.where(F.col("shared") >= _surely_shared(SHARED_PROBES)).select("id").join(filled, "id")
+                     .groupBy("print").agg(F.min("id").alias(key)).select(key), folder, "likely")
 
-    sets = stored(_full_sets(documents.join(likely, key, "left_semi").dropDuplicates([key]), key, text)
-                  .withColumn("n", F.size("grams")), "sets")
+    sets = _stored(_full_sets(documents.join(likely, key, "left_semi").dropDuplicates([key]), key, text)
+                   .withColumn("n", F.size("grams")), folder, "sets")
     shared = _shared_by_two(sets.select("id", "n", F.explode(F.slice("grams", 1, ORDERED)).alias("gram")))
     own = Window.partitionBy("id")
     # In the rare-first order, n-grams that no other set holds come first and use up the prefix.
     ordered = F.least("n", F.lit(ORDERED))
     lone = ordered - F.count("gram").over(own)
     prefix = ordered - _surely_shared(SHARED_ORDERED) + 1
-    heads = stored(shared.select("gram", "id", F.row_number().over(own.orderBy("sets", "gram")).alias("place"),
-                                 (prefix - lone).alias("prefix"))
-                   .where(F.col("place") <= F.col("prefix")).select("gram", "id"), "heads")
+    heads = _stored(shared.select("gram", "id", F.row_number().over(own.orderBy("sets", "gram")).alias("place"),
+                                  (prefix - lone).alias("prefix"))
+                    .where(F.col("place") <= F.col("prefix")).select("gram", "id"), folder, "heads")
     centres = heads.groupBy("gram").agg(F.min("id").alias("b"))
     near = heads.join(centres, "gram").select(F.col("id").alias("a"), "b").distinct()
     families = component_labels(near.select(F.col("a").alias("node")), near)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shoppulse.llm import contamination, mixing, near_duplicates, nearest, page_text, sharding, warc
+from shoppulse.operators.graph import component_labels
 
 DOCUMENTS = "doc_id long, text string, source string, score double"
 
@@ -69,6 +70,23 @@ def test_small_families_are_compared_many_at_a_time(spark):
     assert found == {(k, k + 1) for k in range(0, 2400, 2)}
 
 
+def test_whole_sets_are_moved_once_beside_a_large_family(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_NGRAMS", 500)
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<long>")
+    def grams(family):
+        read.add(1)
+        return [10 * family + g for g in range(5)]
+
+    rows = [(0 if k < 200 else k - k % 2, k, 5) for k in range(400)]
+    families = spark.createDataFrame(rows, "family long, id long, n long").withColumn("grams", grams("family"))
+    links = near_duplicates._candidate_links(families)
+    found = component_labels(links.select(F.col("a").alias("node")), links).collect()
+    assert {(r["component"], r["node"]) for r in found} == {(family, k) for family, k, _ in rows}
+    assert read.value == len(rows)
+
+
 def test_large_family_of_edited_copies_is_joined_fast():
     rng = np.random.default_rng(3)
     base, sets = np.arange(400), []
