device_sessions_stream: read stored logs back only for sessions that a batch continues

Symptom: device_sessions_stream read its logs back from the store after every batch and cut them into sessions again, also when nothing older touched them.
Evidence: over 1.8 million logs in one batch it read 5,606,811 rows and shuffled 622 MB. Two scans fetched the stored logs, and the join and dedup behind them ran three times, as sessions need their slots more than once.
Fix: sessions of the batch's own logs are kept as they are unless they lie in or near a stored session. Only those spans are read back, in one scan, and the slots are persisted while sessions are cut.
Effect: at 1 GB of input CPU 1742 -> 1091 s, shuffle 6.43 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 3.02 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 504 -> 235 MB; at 6 GB of input CPU 6623 -> 3536 s, shuffle 42.34 -> 12.67 GB, spill 7.89 -> 0.13 GB, read 18.51 -> 18.67 GB, longest task 54 -> 42 s, peak JVM execution memory of a task 977 -> 604 MB; with hot keys, at 1 GB of input CPU 1636 -> 1104 s, shuffle 6.43 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 3.01 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 504 -> 235 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,6 +113,11 @@ def sessions_of_slots(accounts: DataFrame, gap_ms: int = SESSION_GAP_MS) -> Data
                       F.coalesce(F.col("accounts"), F.lit(0)).alias("accounts"))
 
 
-def sessions(logs: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Sessions per device: runs of logs each at most gap_ms after the previous one."""
-    return sessions_of_slots(account_slots(logs, gap_ms), gap_ms)
+def sessions(logs: DataFrame, gap_ms: int = SESSION_GAP_MS,
+             keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Sessions per device: runs of logs each at most gap_ms after the previous one.
+
+    ``keep`` may store the slots (say, persist them), so that the logs are read only once.
+    """
+    slots = account_slots(logs, gap_ms)
+    return sessions_of_slots(keep(slots) if keep else slots, gap_ms)

@@ -6,7 +6,7 @@ import pytest
 
 from compare import spark_rows
 from shoppulse.plans import delivery, devices, logs, orders
-from shoppulse.sinks import keyed
+from shoppulse.sinks import keyed, serving
 from shoppulse.sources import tables as T
 from shoppulse.streaming import sessions, sources, topics
 from test_streams import _batches, _land, _run
@@ -34,6 +34,28 @@ def test_late_logs_extend_open_and_join_sessions(spark, scratch):
                     [("10:00", "11:00", 3, 2), night], [("09:31", "11:00", 4, 2), night]]
 
 
+def test_only_continued_sessions_are_read_back_and_once(spark, scratch, monkeypatch):
+    def log(seq, time, mid="m"):
+        return seq, f"2024-03-05T{time}:00", f'{{"type":"startup","mid":"{mid}"}}'
+
+    read, plans = serving.read, []
+
+    def noted(session, table, *args, **kwargs):
+        rows = read(session, table, *args, **kwargs)
+        if table.path.endswith("session_logs"):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(serving, "read", noted)
+    runs = _batches(spark, scratch, lambda src: sessions.device_sessions_stream(src, scratch, f"{scratch}/ck", "available_now"), [
+        [log(1, "10:00"), log(2, "12:00")], [log(3, "15:00"), log(4, "10:00", "n")], [log(5, "12:20"), log(6, "18:00"), log(1, "10:00")],
+        [(7, "2024-03-05T19:00:00", '{"type":"startup"}')]])
+    reads = [len(plans) for _ in runs]
+    assert reads == [0, 0, 1, 1] and plans[0].count("FileScan") == 1
+    found = sorted((r["mid"], f"{r['session_start']:%H:%M}", r["logs"]) for r in sessions.read_sessions(spark, scratch).collect())
+    assert found == [("m", "10:00", 1), ("m", "12:00", 2), ("m", "15:00", 1), ("m", "18:00", 1), ("n", "10:00", 1)]
+
+
 @pytest.fixture(scope="module")
 def delivered(spark, data_root, tmp_path_factory):
     """Both feeds landed in parts, delivered with stops; then one publishing run is repeated."""
